@@ -1,0 +1,276 @@
+"""End-to-end jobs: build and test the models, publish the report, refresh.
+
+Marts are written as parquet tables into a warehouse folder, replacing the
+previous version; staging models are exposed as temporary views over the
+billing table. Model tests run on the written tables.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cloudspend.operators import anomalies, budgets, dashboard, explore, models, quality, report
+from cloudspend.plans.context import BillingData, run_folder
+from cloudspend.plans.ingest import IngestPaths, LANDING_COLUMNS, ingest_files, read_batches
+from cloudspend.schema import LINE_COLUMNS
+
+STAGING_MODELS = ["stg_cloud_usage", "stg_projects", "stg_services"]
+MART_MODELS = ["fact_daily_cloud_cost", "mart_service_spend", "mart_budget_tracking", "mart_cost_anomalies"]
+MODELS = STAGING_MODELS + MART_MODELS
+
+
+class ModelTestFailure(RuntimeError):
+    """Raised when a model test fails after the models were built."""
+
+    def __init__(self, failed: list[tuple[str, str, int]]):
+        self.failed = failed
+        super().__init__(f"{len(failed)} model tests failed: {failed[:10]}")
+
+
+def model_plans(lines: DataFrame) -> dict[str, DataFrame]:
+    """Logical plans of the seven models over a billing table."""
+    usage = models.stg_cloud_usage(lines)
+    return {
+        "stg_cloud_usage": usage,
+        "stg_projects": models.stg_projects(usage),
+        "stg_services": models.stg_services(usage),
+        "fact_daily_cloud_cost": models.fact_daily_cloud_cost(usage),
+        "mart_service_spend": models.mart_service_spend(usage),
+        "mart_budget_tracking": budgets.mart_budget_tracking(usage),
+        "mart_cost_anomalies": anomalies.mart_cost_anomalies(usage),
+    }
+
+
+@dataclass
+class BuiltModels:
+    """Models after a build: staging as views over the billing table, marts as written tables."""
+
+    tables: dict[str, DataFrame]
+    warehouse: str
+
+    def row_counts(self) -> DataFrame:
+        parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("model"), "row_count") for m, df in self.tables.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def tests(self) -> DataFrame:
+        """All 35 model tests: not-null failures and accepted-values failures."""
+        return quality.model_not_null_tests(self.tables).unionByName(quality.model_accepted_values_tests(self.tables))
+
+
+def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) -> BuiltModels:
+    """Expose the staging models as views and write the marts as tables, replacing earlier versions."""
+    plans = model_plans(lines)
+    tables = {}
+    for name in STAGING_MODELS:
+        plans[name].createOrReplaceTempView(name)
+        tables[name] = spark.table(name)
+    for name in MART_MODELS:
+        path = f"{warehouse}/{name}"
+        plans[name].write.mode("overwrite").parquet(path)
+        tables[name] = spark.read.parquet(path)
+    return BuiltModels(tables, warehouse)
+
+
+def failed_tests(built: BuiltModels) -> list[tuple[str, str, int]]:
+    rows = built.tests().where(~F.col("passed")).collect()
+    return [(r["model"], r["column_name"], r["failures"]) for r in rows]
+
+
+def build_and_test(spark: SparkSession, lines: DataFrame, warehouse: str, fail_on_test_failure: bool = True) -> BuiltModels:
+    """Build the seven models, then run the model tests on them.
+
+    Test results are written next to the marts. With ``fail_on_test_failure``
+    a failing test raises :class:`ModelTestFailure` after the build, so that
+    downstream steps do not run on data that broke a test.
+    """
+    built = build_model_tables(spark, lines, warehouse)
+    built.tests().write.mode("overwrite").parquet(f"{warehouse}/_model_tests")
+    if fail_on_test_failure:
+        failed = failed_tests(built)
+        if failed:
+            raise ModelTestFailure(failed)
+    return built
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test the models of a data folder; one row per model with its row count.
+
+    Test outcomes are kept in the warehouse's ``_model_tests`` table; this
+    entry point reports the build even when tests fail (see ``build_and_test``
+    for the failing mode).
+    """
+    warehouse = run_folder(spark, "warehouse")
+    built = build_and_test(spark, BillingData(spark, data_dir).lines, warehouse, fail_on_test_failure=False)
+    return built.row_counts()
+
+
+def model_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 33 not-null assertions over the seven models."""
+    return quality.model_not_null_tests(model_plans(BillingData(spark, data_dir).lines))
+
+
+def model_accepted_values_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two accepted-values assertions."""
+    return quality.model_accepted_values_tests(model_plans(BillingData(spark, data_dir).lines))
+
+
+REPORT_RESULTS = [
+    "spend_summary",
+    "anomaly_count",
+    "top_service_providers",
+    "top_projects",
+    "budget_status_summary",
+    "top_anomalies",
+    "executive_summary",
+]
+
+
+def report_from_marts(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven report results computed from built marts."""
+    summary = report.spend_summary(marts["fact_daily_cloud_cost"])
+    count = report.anomaly_count(marts["mart_cost_anomalies"])
+    pairs = report.top_service_providers(marts["mart_service_spend"])
+    projects = report.top_projects(marts["fact_daily_cloud_cost"])
+    statuses = report.budget_status_summary(marts["mart_budget_tracking"])
+    top = report.top_anomalies(marts["mart_cost_anomalies"])
+    return {
+        "spend_summary": summary,
+        "anomaly_count": count,
+        "top_service_providers": pairs,
+        "top_projects": projects,
+        "budget_status_summary": statuses,
+        "top_anomalies": top,
+        "executive_summary": report.executive_summary(summary, pairs, projects, count, statuses),
+    }
+
+
+def publish_report(spark: SparkSession, marts: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write the seven report results and the display copy of the top anomalies; (result, row_count)."""
+    results = report_from_marts(marts)
+    parts = []
+    for name in REPORT_RESULTS:
+        results[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        saved = spark.read.parquet(f"{out}/{name}")
+        if name == "top_anomalies":
+            report.display_columns(saved).write.mode("overwrite").parquet(f"{out}/top_anomalies_display")
+        parts.append(saved.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count"))
+    out_df = parts[0]
+    for p in parts[1:]:
+        out_df = out_df.unionByName(p)
+    return out_df
+
+
+def publish_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts of a data folder and publish the cost report from them."""
+    root = run_folder(spark, "report")
+    built = build_model_tables(spark, BillingData(spark, data_dir).lines, f"{root}/warehouse")
+    return publish_report(spark, built.tables, f"{root}/report")
+
+
+def landed_as_lines(landed: DataFrame) -> DataFrame:
+    """Typed landing rows in the billing table's layout (text date, no line id)."""
+    return landed.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        *[F.date_format("billing_date", "yyyy-MM-dd").alias(c) if c == "billing_date" else F.col(c) for c in LINE_COLUMNS[1:-2]],
+        "batch_id",
+        "loaded_at",
+    )
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool = True) -> DataFrame:
+    """The scheduled refresh: load passing landing files, rebuild and test the models, publish the report.
+
+    Stops at the first failing step, like the scheduled pipeline, and returns
+    one row per step: (step, status, detail).
+    """
+    root = run_folder(spark, "refresh")
+    data = BillingData(spark, data_dir)
+    steps = []
+
+    paths = IngestPaths(f"{root}/ingest")
+    summary = ingest_files(spark, data.table("landing_rows"), data.table("load_batches"), paths).collect()
+    loaded_files = sum(1 for r in summary if r["passed"])
+    loaded_rows = sum(r["rows_loaded"] for r in summary)
+    steps.append(("load", "ok", f"{loaded_files} of {len(summary)} files loaded, {loaded_rows} rows"))
+
+    landed = read_batches(spark, paths.landing_table, LANDING_COLUMNS)
+    lines = data.lines.select(*LINE_COLUMNS).unionByName(landed_as_lines(landed))
+    lines.write.mode("overwrite").parquet(f"{root}/billing_lines")
+    lines = spark.read.parquet(f"{root}/billing_lines")
+
+    built = build_model_tables(spark, lines, f"{root}/warehouse")
+    steps.append(("build_models", "ok", f"{len(built.tables)} models built"))
+
+    built.tests().write.mode("overwrite").parquet(f"{root}/warehouse/_model_tests")
+    failed = failed_tests(built)
+    if failed:
+        steps.append(("test_models", "failed", f"{len(failed)} of 35 tests failed"))
+    else:
+        steps.append(("test_models", "ok", "35 tests passed"))
+
+    if failed and stop_on_test_failure:
+        steps.append(("publish_report", "skipped", "stopped after failing model tests"))
+    else:
+        published = publish_report(spark, built.tables, f"{root}/report").collect()
+        steps.append(("publish_report", "ok", f"{len(published)} results saved"))
+    return spark.createDataFrame(steps, "step string, status string, detail string")
+
+
+DASHBOARD_PANELS = [
+    "filter_options",
+    "filter_dimensions",
+    "visible_anomalies",
+    "filtered_kpis",
+    "billing_window",
+    "daily_spend_trend",
+    "spend_by_project",
+    "filtered_top_services",
+    "budget_ranking",
+    "filtered_top_anomalies",
+    "recent_records",
+]
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and save every dashboard panel for every saved view; (panel, row_count).
+
+    The marts are written first and the filtered fact is saved once, so every
+    panel reads materialized inputs instead of recomputing the models.
+    """
+    root = run_folder(spark, "dashboard")
+    data = BillingData(spark, data_dir)
+    views = data.table("dashboard_views")
+    built = build_model_tables(spark, data.lines, f"{root}/warehouse")
+    fact, scores = built.tables["fact_daily_cloud_cost"], built.tables["mart_cost_anomalies"]
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/panels/{name}")
+        return spark.read.parquet(f"{root}/panels/{name}")
+
+    passing = save("filter_dimensions", dashboard.filter_dimensions(views, fact))
+    visible = save("visible_anomalies", dashboard.visible_anomalies(passing, scores))
+    panels = {
+        "filter_options": explore.filter_options(fact),
+        "filtered_kpis": dashboard.filtered_kpis(views, passing, visible),
+        "billing_window": dashboard.billing_window(views, passing),
+        "daily_spend_trend": dashboard.daily_spend_trend(passing),
+        "spend_by_project": dashboard.spend_by_project(passing),
+        "filtered_top_services": dashboard.filtered_top_services(views, built.tables["mart_service_spend"]),
+        "budget_ranking": dashboard.budget_ranking(views, built.tables["mart_budget_tracking"]),
+        "filtered_top_anomalies": dashboard.filtered_top_anomalies(visible),
+        "recent_records": dashboard.recent_records(views, built.tables["stg_cloud_usage"]),
+    }
+    saved = {"filter_dimensions": passing, "visible_anomalies": visible}
+    for name, df in panels.items():
+        saved[name] = save(name, df)
+    parts = [saved[p].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(p).alias("panel"), "row_count") for p in DASHBOARD_PANELS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
