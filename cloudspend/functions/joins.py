@@ -12,9 +12,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    Counting runs one job over ``df``; use it only for sides that are small by
-    construction (saved views, budget lists, per-project results). Above the
-    bound the hint is left off and Spark plans a shuffle join.
+    Counting runs one job over ``df``, so use it only for sides that are cheap
+    to read again: small stored tables (saved views, budgets) or tables just
+    written by the same job. Joins of two derived aggregates are left to
+    adaptive execution, which checks the measured size of each side at run
+    time before choosing a broadcast. Above the bound the hint is left off
+    and Spark plans a shuffle join.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -9,6 +9,11 @@ each row is expanded into its possible keys per dimension -- its own value
 and a wildcard -- and each view into the values of its lists, or the wildcard
 for an empty list. A row and a view share exactly one key when the row passes
 the view, so the hash join emits each passing (view, row) pair once.
+
+Panels that only need totals first reduce the fact to the filter grain --
+one row per (provider, environment, project), or per day as well -- and
+join that to the views, so the join's size depends on the number of
+dimension values, not on the number of billing rows.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.functions.joins import broadcast_if_small
-from cloudspend.functions.money import money_sum_or_zero
+from cloudspend.functions.money import exact_sum, money
 from cloudspend.functions.ordering import asc, desc, top_k_per_group
 from cloudspend.operators.report import anomaly_order
 
@@ -77,24 +82,47 @@ def filter_dimensions(views: DataFrame, fact: DataFrame) -> DataFrame:
     return apply_views(fact, views, ALL_DIMENSIONS)
 
 
-def visible_projects(passing: DataFrame) -> DataFrame:
+FILTER_KEYS = list(ALL_DIMENSIONS)
+
+
+def filter_grain(fact: DataFrame, by_day: bool = False) -> DataFrame:
+    """The fact reduced to (provider, environment, project[, billing_date]) with exact totals.
+
+    ``_sum`` is the exact sum of the fact's rounded totals, so per-view sums of
+    it equal sums over the fact rows themselves.
+    """
+    keys = [*FILTER_KEYS, "billing_date"] if by_day else FILTER_KEYS
+    return fact.groupBy(*keys).agg(
+        exact_sum("total_cost").alias("_sum"),
+        F.sum("usage_records").alias("_records"),
+        F.min("billing_date").alias("_first"),
+        F.max("billing_date").alias("_last"),
+    )
+
+
+def view_combinations(views: DataFrame, fact: DataFrame) -> DataFrame:
+    """(view_id, provider, environment, project, totals) for every combination passing each view."""
+    return apply_views(filter_grain(fact), views, ALL_DIMENSIONS)
+
+
+def visible_projects(combos: DataFrame) -> DataFrame:
     """(view_id, project) for every non-NULL project shown by a view's passing rows."""
-    return passing.where(F.col("project").isNotNull()).select("view_id", "project").distinct()
+    return combos.where(F.col("project").isNotNull()).select("view_id", "project").distinct()
 
 
-def visible_anomalies(passing: DataFrame, scores: DataFrame) -> DataFrame:
+def visible_anomalies(views: DataFrame, fact: DataFrame, scores: DataFrame) -> DataFrame:
     """Flagged anomalies of the projects each view still shows; never rescored."""
     flagged = scores.where(F.col("is_anomaly"))
-    projects = broadcast_if_small(visible_projects(passing))
+    projects = visible_projects(view_combinations(views, fact))
     return projects.join(flagged, "project", "inner").select("view_id", *scores.columns)
 
 
-def filtered_kpis(views: DataFrame, passing: DataFrame, visible: DataFrame) -> DataFrame:
+def filtered_kpis(views: DataFrame, fact: DataFrame, visible: DataFrame) -> DataFrame:
     """Per view: spend, records, billing days and number of visible anomalies (zeros when empty)."""
-    totals = passing.groupBy("view_id").agg(
-        money_sum_or_zero("total_cost").alias("total_spend"),
-        F.sum("usage_records").cast("bigint").alias("total_records"),
-        (F.datediff(F.max("billing_date"), F.min("billing_date")) + 1).cast("int").alias("billing_days"),
+    totals = view_combinations(views, fact).groupBy("view_id").agg(
+        money(F.sum("_sum")).alias("total_spend"),
+        F.sum("_records").cast("bigint").alias("total_records"),
+        (F.datediff(F.max("_last"), F.min("_first")) + 1).cast("int").alias("billing_days"),
     )
     counts = visible.groupBy("view_id").agg(F.count(F.lit(1)).alias("anomaly_count"))
     return (
@@ -111,9 +139,11 @@ def filtered_kpis(views: DataFrame, passing: DataFrame, visible: DataFrame) -> D
     )
 
 
-def billing_window(views: DataFrame, passing: DataFrame) -> DataFrame:
+def billing_window(views: DataFrame, fact: DataFrame) -> DataFrame:
     """Per view: inclusive day span of the passing rows and its two labels."""
-    span = passing.groupBy("view_id").agg(F.min("billing_date").alias("_d1"), F.max("billing_date").alias("_d2"))
+    span = view_combinations(views, fact).groupBy("view_id").agg(
+        F.min("_first").alias("_d1"), F.max("_last").alias("_d2")
+    )
     days = (F.datediff("_d2", "_d1") + 1).cast("int")
     return views.select("view_id").join(span, "view_id", "left").select(
         "view_id",
@@ -126,21 +156,23 @@ def billing_window(views: DataFrame, passing: DataFrame) -> DataFrame:
     )
 
 
-def daily_spend_trend(passing: DataFrame) -> DataFrame:
+def daily_spend_trend(views: DataFrame, fact: DataFrame) -> DataFrame:
     """Per view and dated day: spend of the passing rows; gaps stay unfilled."""
+    daily = filter_grain(fact.where(F.col("billing_date").isNotNull()), by_day=True)
     return (
-        passing.where(F.col("billing_date").isNotNull())
+        apply_views(daily, views, ALL_DIMENSIONS)
         .groupBy("view_id", "billing_date")
-        .agg(money_sum_or_zero("total_cost").alias("total_cost"))
+        .agg(F.coalesce(money(F.sum("_sum")), F.lit(0.0)).alias("total_cost"))
     )
 
 
-def spend_by_project(passing: DataFrame) -> DataFrame:
+def spend_by_project(views: DataFrame, fact: DataFrame) -> DataFrame:
     """Per view and non-NULL project: spend of the passing rows."""
     return (
-        passing.where(F.col("project").isNotNull())
+        view_combinations(views, fact)
+        .where(F.col("project").isNotNull())
         .groupBy("view_id", "project")
-        .agg(money_sum_or_zero("total_cost").alias("total_cost"))
+        .agg(F.coalesce(money(F.sum("_sum")), F.lit(0.0)).alias("total_cost"))
     )
 
 
@@ -176,13 +208,22 @@ def filtered_top_anomalies(visible: DataFrame, k: int = 25) -> DataFrame:
     return ranked.select("view_id", "rank", *TOP_VISIBLE_COLUMNS)
 
 
+def recent_order(usage: DataFrame):
+    """Most recent first, then every other column ascending, NULL last."""
+    return [desc("billing_date"), *[asc(c) for c in usage.columns if c != "billing_date"]]
+
+
 def recent_records(views: DataFrame, usage: DataFrame, k: int = 100) -> DataFrame:
     """Per view, the ``k`` most recent typed billing lines passing all three filters.
 
-    Ordered by billing_date descending, then every other column ascending, NULL
-    last. Each task keeps only its best ``k`` rows per view before the shuffle.
+    A view's best ``k`` lines are among the best ``k`` lines of the
+    (provider, environment, project) combinations it passes, so the lines are
+    first cut to ``k`` per combination -- a grouped top-k that each task
+    applies to its own rows before the shuffle -- and only those candidates
+    are matched to the views and ranked.
     """
-    rows = apply_views(usage, views, ALL_DIMENSIONS)
-    order = [desc("billing_date"), *[asc(c) for c in usage.columns if c != "billing_date"]]
+    order = recent_order(usage)
+    candidates = top_k_per_group(usage, FILTER_KEYS, order, k, rank_col="_combo_rank").drop("_combo_rank")
+    rows = apply_views(candidates, views, ALL_DIMENSIONS)
     ranked = top_k_per_group(rows, ["view_id"], order, k)
     return ranked.select("view_id", "rank", *usage.columns)

@@ -23,7 +23,7 @@ class DashboardData(BillingData):
 
     @cached_property
     def visible(self) -> DataFrame:
-        return dashboard.visible_anomalies(self.passing, self.scores)
+        return dashboard.visible_anomalies(self.views, self.fact, self.scores)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,23 +46,25 @@ def visible_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend, records, billing days and visible anomaly count."""
     d = DashboardData(spark, data_dir)
-    return dashboard.filtered_kpis(d.views, d.passing, d.visible)
+    return dashboard.filtered_kpis(d.views, d.fact, d.visible)
 
 
 def billing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: billing day span and its labels."""
     d = DashboardData(spark, data_dir)
-    return dashboard.billing_window(d.views, d.passing)
+    return dashboard.billing_window(d.views, d.fact)
 
 
 def daily_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend per day."""
-    return dashboard.daily_spend_trend(DashboardData(spark, data_dir).passing)
+    d = DashboardData(spark, data_dir)
+    return dashboard.daily_spend_trend(d.views, d.fact)
 
 
 def spend_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend per project."""
-    return dashboard.spend_by_project(DashboardData(spark, data_dir).passing)
+    d = DashboardData(spark, data_dir)
+    return dashboard.spend_by_project(d.views, d.fact)
 
 
 def filtered_top_services(spark: SparkSession, data_dir: str) -> DataFrame:
