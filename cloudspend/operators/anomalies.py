@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.money import CENTS, money_sum, ratio, to_cents
+from cloudspend.functions.money import CENTS, money, money_sum, ratio, to_cents
 
 SERIES_KEYS = ["service", "project"]
 DAILY_KEYS = ["billing_date", "service", "project"]
@@ -39,6 +39,11 @@ def daily_service_spend(usage: DataFrame) -> DataFrame:
     return usage.groupBy(*DAILY_KEYS).agg(money_sum("total_cost").alias("daily_cost"))
 
 
+def daily_from_exact(exact: DataFrame) -> DataFrame:
+    """:func:`daily_service_spend` summed from the exact fact (see ``models.exact_fact``)."""
+    return exact.groupBy(*DAILY_KEYS).agg(money(F.sum("_sum")).alias("daily_cost"))
+
+
 def baseline_window(lookback_rows: int = LOOKBACK_ROWS) -> Window:
     """The trailing frame: up to ``lookback_rows`` earlier rows of the same series."""
     return (

@@ -37,6 +37,12 @@ def project_spend(usage: DataFrame) -> DataFrame:
     )
 
 
+def project_spend_from_exact(exact: DataFrame) -> DataFrame:
+    """:func:`project_spend` from the exact fact (see ``models.exact_fact``)."""
+    per_team = exact.groupBy("project", "team").agg(F.sum("_sum").alias("_sum"))
+    return per_team.groupBy("project").agg(F.min("team").alias("team"), money(F.sum("_sum")).alias("total_cost"))
+
+
 def budget_lookup(project: Column, budgets: dict[str, int] | None = None, default: int = DEFAULT_BUDGET) -> Column:
     """Budget of a project from a literal mapping; ``default`` for other names, NULL for NULL."""
     budgets = DEFAULT_BUDGETS if budgets is None else budgets
@@ -74,8 +80,12 @@ def with_budget_status(spend: DataFrame) -> DataFrame:
 
 def mart_budget_tracking(usage: DataFrame, budgets: dict[str, int] | None = None) -> DataFrame:
     """Spend, budget, percent used and status per project, with the built-in budgets."""
-    spend = project_spend(usage).withColumn("budget_amount", budget_lookup(F.col("project"), budgets))
-    return with_budget_status(spend)
+    return budget_tracking_from_spend(project_spend(usage), budgets)
+
+
+def budget_tracking_from_spend(spend: DataFrame, budgets: dict[str, int] | None = None) -> DataFrame:
+    """Budget tracking from per-project spend (project, team, total_cost)."""
+    return with_budget_status(spend.withColumn("budget_amount", budget_lookup(F.col("project"), budgets)))
 
 
 def attach_budget_table(spend: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET) -> DataFrame:

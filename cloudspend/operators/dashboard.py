@@ -18,7 +18,7 @@ dimension values, not on the number of billing rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.joins import broadcast_if_small
@@ -213,17 +213,44 @@ def recent_order(usage: DataFrame):
     return [desc("billing_date"), *[asc(c) for c in usage.columns if c != "billing_date"]]
 
 
-def recent_records(views: DataFrame, usage: DataFrame, k: int = 100) -> DataFrame:
+def recent_cutoffs(usage: DataFrame, k: int = 100) -> DataFrame:
+    """Per (provider, environment, project): the oldest billing day its ``k`` most recent lines need.
+
+    Lines are counted per combination and day (a partially aggregated group-by),
+    then days are walked newest first; ``keep_all`` marks combinations whose
+    dated lines number fewer than ``k``, so their undated lines are needed too.
+    """
+    per_day = usage.groupBy(*FILTER_KEYS, "billing_date").agg(F.count(F.lit(1)).alias("_lines"))
+    newest_first = Window.partitionBy(*FILTER_KEYS).orderBy(F.col("billing_date").desc_nulls_last())
+    before = F.sum("_lines").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    needed = per_day.withColumn("_before", F.coalesce(before, F.lit(0))).where(F.col("_before") < k)
+    return needed.groupBy(*FILTER_KEYS).agg(
+        F.min("billing_date").alias("cutoff_date"),
+        F.max(F.col("billing_date").isNull()).alias("keep_all"),
+    )
+
+
+def recent_records(views: DataFrame, usage: DataFrame, k: int = 100, cutoffs: DataFrame | None = None) -> DataFrame:
     """Per view, the ``k`` most recent typed billing lines passing all three filters.
 
     A view's best ``k`` lines are among the best ``k`` lines of the
-    (provider, environment, project) combinations it passes, so the lines are
-    first cut to ``k`` per combination -- a grouped top-k that each task
-    applies to its own rows before the shuffle -- and only those candidates
-    are matched to the views and ranked.
+    (provider, environment, project) combinations it passes. Lines older than
+    their combination's cutoff day (see :func:`recent_cutoffs`) are dropped by
+    a join with the small cutoff table, the survivors are cut to ``k`` per
+    combination -- a grouped top-k that each task applies before the shuffle --
+    and only those candidates are matched to the views and ranked.
     """
     order = recent_order(usage)
-    candidates = top_k_per_group(usage, FILTER_KEYS, order, k, rank_col="_combo_rank").drop("_combo_rank")
+    cutoffs = recent_cutoffs(usage, k) if cutoffs is None else cutoffs
+    cutoffs = cutoffs.select(*[F.col(c).alias(f"_cut_{c}") for c in FILTER_KEYS], "cutoff_date", "keep_all")
+    cond = None
+    for key in FILTER_KEYS:
+        part = F.col(key).eqNullSafe(F.col(f"_cut_{key}"))
+        cond = part if cond is None else cond & part
+    recent = usage.join(cutoffs, cond, "inner").where(
+        F.col("keep_all") | (F.col("billing_date") >= F.col("cutoff_date"))
+    ).select(*usage.columns)
+    candidates = top_k_per_group(recent, FILTER_KEYS, order, k, rank_col="_combo_rank").drop("_combo_rank")
     rows = apply_views(candidates, views, ALL_DIMENSIONS)
     ranked = top_k_per_group(rows, ["view_id"], order, k)
     return ranked.select("view_id", "rank", *usage.columns)

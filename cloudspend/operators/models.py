@@ -83,27 +83,60 @@ def exact_mean_2dp(total: Column, count: Column) -> Column:
     return (round_ratio(units, count * F.lit(10**8)) / F.lit(100.0)).cast("double")
 
 
+def _service_spend_columns(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "service",
+        "provider",
+        "usage_records",
+        money(F.col("_sum")).alias("total_cost"),
+        exact_mean_2dp(F.col("_sum"), F.col("_n")).alias("avg_record_cost"),
+        "first_billing_date",
+        "last_billing_date",
+    )
+
+
 def mart_service_spend(usage: DataFrame) -> DataFrame:
     """Row count, spend, mean line cost and date range per service and provider.
 
     The mean skips NULL costs; the row count does not.
     """
-    return (
-        usage.groupBy("service", "provider")
-        .agg(
-            F.count(F.lit(1)).alias("usage_records"),
-            exact_sum("total_cost").alias("_sum"),
-            F.count("total_cost").alias("_n"),
-            F.min("billing_date").alias("first_billing_date"),
-            F.max("billing_date").alias("last_billing_date"),
-        )
-        .select(
-            "service",
-            "provider",
-            "usage_records",
-            money(F.col("_sum")).alias("total_cost"),
-            exact_mean_2dp(F.col("_sum"), F.col("_n")).alias("avg_record_cost"),
-            "first_billing_date",
-            "last_billing_date",
-        )
+    grouped = usage.groupBy("service", "provider").agg(
+        F.count(F.lit(1)).alias("usage_records"),
+        exact_sum("total_cost").alias("_sum"),
+        F.count("total_cost").alias("_n"),
+        F.min("billing_date").alias("first_billing_date"),
+        F.max("billing_date").alias("last_billing_date"),
+    )
+    return _service_spend_columns(grouped)
+
+
+def exact_fact(usage: DataFrame) -> DataFrame:
+    """The daily fact grain with unrounded exact totals, shared by several marts.
+
+    Columns: the seven fact keys, ``_rows`` (lines), ``_sum`` (exact decimal sum
+    of costs) and ``_n`` (lines with a cost). Every mart whose keys are a subset
+    of the fact keys can be summed from it exactly, so one scan of the lines
+    feeds them all.
+    """
+    return usage.groupBy(*FACT_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        exact_sum("total_cost").alias("_sum"),
+        F.count("total_cost").alias("_n"),
+    )
+
+
+def fact_from_exact(exact: DataFrame) -> DataFrame:
+    """:func:`fact_daily_cloud_cost` from the exact fact."""
+    return exact.select(*FACT_KEYS, F.col("_rows").alias("usage_records"), money(F.col("_sum")).alias("total_cost"))
+
+
+def service_spend_from_exact(exact: DataFrame) -> DataFrame:
+    """:func:`mart_service_spend` from the exact fact."""
+    grouped = exact.groupBy("service", "provider").agg(
+        F.sum("_rows").alias("usage_records"),
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").alias("_n"),
+        F.min("billing_date").alias("first_billing_date"),
+        F.max("billing_date").alias("last_billing_date"),
     )
+    return _service_spend_columns(grouped)

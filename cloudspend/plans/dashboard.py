@@ -7,11 +7,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend.operators import dashboard
-from cloudspend.plans.context import BillingData
+from cloudspend.functions.joins import broadcast_if_small
+from cloudspend.plans.context import BillingData, run_folder
 
 
 class DashboardData(BillingData):
-    """Billing data plus the saved views and the per-view filtered fact."""
+    """Billing data plus the saved views and the per-view filtered fact.
+
+    Marts are summed from one shared exact fact, so a panel that needs the
+    fact and the anomaly scores scans the lines once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir, shared=True)
 
     @cached_property
     def views(self) -> DataFrame:
@@ -87,4 +95,11 @@ def filtered_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: the 100 most recent billing lines passing all filters."""
     d = DashboardData(spark, data_dir)
-    return dashboard.recent_records(d.views, d.usage)
+    return dashboard.recent_records(d.views, d.usage, cutoffs=saved_cutoffs(spark, d.usage))
+
+
+def saved_cutoffs(spark: SparkSession, usage: DataFrame, k: int = 100) -> DataFrame:
+    """Recent-line cutoffs per filter combination, written once and broadcast when small."""
+    path = f"{run_folder(spark, 'recent-cutoffs')}/cutoffs"
+    dashboard.recent_cutoffs(usage, k).write.mode("overwrite").parquet(path)
+    return broadcast_if_small(spark.read.parquet(path))

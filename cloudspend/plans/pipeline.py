@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cloudspend.operators import anomalies, budgets, dashboard, explore, models, quality, report
 from cloudspend.plans.context import BillingData, run_folder
+from cloudspend.plans.dashboard import saved_cutoffs
 from cloudspend.plans.ingest import IngestPaths, LANDING_COLUMNS, ingest_files, read_batches
 from cloudspend.schema import LINE_COLUMNS
 
@@ -30,17 +31,31 @@ class ModelTestFailure(RuntimeError):
         super().__init__(f"{len(failed)} model tests failed: {failed[:10]}")
 
 
-def model_plans(lines: DataFrame) -> dict[str, DataFrame]:
-    """Logical plans of the seven models over a billing table."""
+def model_plans(lines: DataFrame, exact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Logical plans of the seven models over a billing table.
+
+    When ``exact`` (the exact fact aggregate of ``lines``) is given, the four
+    marts are summed from it instead of from the lines.
+    """
     usage = models.stg_cloud_usage(lines)
+    if exact is None:
+        fact = models.fact_daily_cloud_cost(usage)
+        service_spend = models.mart_service_spend(usage)
+        budget = budgets.mart_budget_tracking(usage)
+        daily = anomalies.daily_service_spend(usage)
+    else:
+        fact = models.fact_from_exact(exact)
+        service_spend = models.service_spend_from_exact(exact)
+        budget = budgets.budget_tracking_from_spend(budgets.project_spend_from_exact(exact))
+        daily = anomalies.daily_from_exact(exact)
     return {
         "stg_cloud_usage": usage,
         "stg_projects": models.stg_projects(usage),
         "stg_services": models.stg_services(usage),
-        "fact_daily_cloud_cost": models.fact_daily_cloud_cost(usage),
-        "mart_service_spend": models.mart_service_spend(usage),
-        "mart_budget_tracking": budgets.mart_budget_tracking(usage),
-        "mart_cost_anomalies": anomalies.mart_cost_anomalies(usage),
+        "fact_daily_cloud_cost": fact,
+        "mart_service_spend": service_spend,
+        "mart_budget_tracking": budget,
+        "mart_cost_anomalies": anomalies.score_daily_costs(daily),
     }
 
 
@@ -64,8 +79,13 @@ class BuiltModels:
 
 
 def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) -> BuiltModels:
-    """Expose the staging models as views and write the marts as tables, replacing earlier versions."""
-    plans = model_plans(lines)
+    """Expose the staging models as views and write the marts as tables, replacing earlier versions.
+
+    The exact fact aggregate is written first and the four marts are summed
+    from it, so the billing lines are scanned once for all marts.
+    """
+    models.exact_fact(models.stg_cloud_usage(lines)).write.mode("overwrite").parquet(f"{warehouse}/_exact_fact")
+    plans = model_plans(lines, spark.read.parquet(f"{warehouse}/_exact_fact"))
     tables = {}
     for name in STAGING_MODELS:
         plans[name].createOrReplaceTempView(name)
@@ -264,7 +284,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "filtered_top_services": dashboard.filtered_top_services(views, built.tables["mart_service_spend"]),
         "budget_ranking": dashboard.budget_ranking(views, built.tables["mart_budget_tracking"]),
         "filtered_top_anomalies": dashboard.filtered_top_anomalies(visible),
-        "recent_records": dashboard.recent_records(views, built.tables["stg_cloud_usage"]),
+        "recent_records": dashboard.recent_records(
+            views, built.tables["stg_cloud_usage"], cutoffs=saved_cutoffs(spark, built.tables["stg_cloud_usage"])
+        ),
     }
     saved = {"filter_dimensions": passing, "visible_anomalies": visible}
     for name, df in panels.items():

@@ -64,7 +64,7 @@ def report_results(data: BillingData) -> dict[str, DataFrame]:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline facts for the report's closing summary."""
-    return report_results(BillingData(spark, data_dir))["executive_summary"]
+    return report_results(BillingData(spark, data_dir, shared=True))["executive_summary"]
 
 
 def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
