@@ -14,13 +14,11 @@ from cloudspend.plans.context import BillingData, run_folder
 class DashboardData(BillingData):
     """Billing data plus the saved views and the per-view filtered fact.
 
-    Marts are summed from one shared exact fact, so a panel that needs the
-    fact and the anomaly scores scans the lines once.
+    Panels that need both the fact and the anomaly scores pass
+    ``shared=True``, so both are summed from one exact fact and the lines are
+    scanned once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__(spark, data_dir, shared=True)
-
     @cached_property
     def views(self) -> DataFrame:
         return self.table("dashboard_views")
@@ -48,12 +46,12 @@ def filter_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visible_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view, the flagged anomalies of projects the view still shows."""
-    return DashboardData(spark, data_dir).visible
+    return DashboardData(spark, data_dir, shared=True).visible
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend, records, billing days and visible anomaly count."""
-    d = DashboardData(spark, data_dir)
+    d = DashboardData(spark, data_dir, shared=True)
     return dashboard.filtered_kpis(d.views, d.fact, d.visible)
 
 
@@ -89,7 +87,7 @@ def budget_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: the 25 visible anomalies furthest above baseline."""
-    return dashboard.filtered_top_anomalies(DashboardData(spark, data_dir).visible)
+    return dashboard.filtered_top_anomalies(DashboardData(spark, data_dir, shared=True).visible)
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:

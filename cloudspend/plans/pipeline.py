@@ -140,6 +140,20 @@ def model_accepted_values_tests(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.model_accepted_values_tests(model_plans(BillingData(spark, data_dir).lines))
 
 
+def read_tables(spark: SparkSession, warehouse: str, raw_table: str, persist: bool = False) -> dict[str, DataFrame]:
+    """The raw table and the four written marts, for repeated querying.
+
+    With ``persist`` the marts (small aggregates) are kept in executor memory,
+    spilling to disk; the wide raw table is never cached, so queries on it
+    keep column pruning.
+    """
+    tables = {"billing_lines": spark.read.parquet(raw_table)}
+    for name in MART_MODELS:
+        mart = spark.read.parquet(f"{warehouse}/{name}")
+        tables[name] = mart.persist() if persist else mart
+    return tables
+
+
 REPORT_RESULTS = [
     "spend_summary",
     "anomaly_count",
