@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloudspend.functions.money import exact_sum
+from cloudspend.functions.money import exact_sum, ratio, to_cents
+from cloudspend.operators.budgets import attach_budget_table, budget_status, project_spend
 
 HISTORY_DAYS = 56
 LEVEL_DAYS = 28
@@ -105,3 +106,33 @@ def spend_forecast(
         F.round(F.greatest(F.col("_yhat") - BAND_Z * F.col("sigma"), F.lit(0.0)), 2).alias("lower_cost"),
         F.round(F.greatest(F.col("_yhat") + BAND_Z * F.col("sigma"), F.lit(0.0)), 2).alias("upper_cost"),
     )
+
+
+def projected_budget_status(usage: DataFrame, budget_table: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Per project: spend so far, forecast spend for the horizon, and the budget status both imply.
+
+    Budgets come from ``budget_table`` (default amount for unlisted projects);
+    the projected status applies the budget rule to spend plus forecast.
+    """
+    spend = attach_budget_table(project_spend(usage), budget_table)
+    ahead = spend_forecast(usage, horizon_days=horizon_days).groupBy("project").agg(
+        F.sum(F.col("forecast_cost").cast("decimal(38,2)")).alias("_ahead")
+    )
+    joined = spend.join(ahead, "project", "left")
+    projected = (F.col("total_cost").cast("decimal(38,2)") + F.coalesce("_ahead", F.lit(0).cast("decimal(38,2)"))).cast(
+        "double"
+    )
+    out = joined.select(
+        "project",
+        "team",
+        "total_cost",
+        F.coalesce(F.col("_ahead").cast("double"), F.lit(0.0)).alias("forecast_cost"),
+        projected.alias("projected_cost"),
+        "budget_amount",
+    )
+    return out.select(
+        "*",
+        ratio(to_cents("projected_cost"), F.col("budget_amount")).alias("projected_used_pct"),
+        budget_status(F.col("total_cost"), F.col("budget_amount")).alias("budget_status"),
+        budget_status(F.col("projected_cost"), F.col("budget_amount")).alias("projected_status"),
+    )

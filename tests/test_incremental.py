@@ -73,3 +73,22 @@ def test_anomaly_refresh_any_order_and_repeats(spark, tmp_path):
     # Nothing is pending any more.
     assert not refresh_scores(store, lines, batches, datetime(2100, 1, 1))
     assert _rows(store.scores()) == _rows(mart_cost_anomalies(stg_cloud_usage(lines)))
+
+
+def test_alert_log_replays_to_final_alerts(spark, tmp_path):
+    lines, batches = _tables(spark, "odd")
+    store = DailySpendStore(spark, str(tmp_path / "store"))
+    for i, now in enumerate(run_schedule(batches, 4)):
+        refresh_scores(store, lines, batches, now)
+    log = store.alert_log().orderBy("v").collect()
+    current = {}
+    for r in log:
+        key = (r.billing_date, r.service, r.project)
+        if r.change == "withdrawn":
+            assert key in current
+            del current[key]
+        else:
+            assert (r.change == "raised") == (key not in current)
+            current[key] = tuple(r[c] for c in ["daily_cost", "avg_previous_14_days", "anomaly_severity"])
+    final = {(r.billing_date, r.service, r.project): (r.daily_cost, r.avg_previous_14_days, r.anomaly_severity) for r in store.scores().where("is_anomaly").collect()}
+    assert current == final

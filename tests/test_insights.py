@@ -91,3 +91,24 @@ def test_clusters_assign_nearest_centroid(spark):
         assert int(np.argmin(((centers - x) ** 2).sum(axis=1))) == row.cluster
     out = insights.resource_cost_clusters(spark, data_dir("sf0.01"))
     assert out.count() == out.select("resource_id").distinct().count() == profiles.count()
+
+
+def test_projected_budget_status_adds_forecast(spark):
+    d = data_dir("sf0.01")
+    out = {r.project: r for r in insights.projected_budget_status(spark, d).collect()}
+    data = BillingData(spark, d)
+    fc = {}
+    for r in forecast.spend_forecast(data.usage).collect():
+        fc[r.project] = fc.get(r.project, 0.0) + r.forecast_cost
+    budgets = {r.project: r.budget_amount for r in data.table("project_budgets").collect()}
+    for project, r in out.items():
+        assert r.forecast_cost == pytest.approx(fc.get(project, 0.0), abs=0.005)
+        assert r.projected_cost == pytest.approx(r.total_cost + r.forecast_cost, abs=0.005)
+        if project is None:
+            assert r.budget_amount is None and r.projected_status == "OK"
+            continue
+        budget = budgets.get(project, 100000)
+        assert r.budget_amount == budget
+        cents = round(r.projected_cost * 100)
+        expected = "OVER_BUDGET" if cents > budget * 100 else "AT_RISK" if cents >= budget * 80 else "OK"
+        assert r.projected_status == expected
