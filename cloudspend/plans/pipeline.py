@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,11 @@ def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) ->
     plans = model_plans(lines, spark.read.parquet(f"{warehouse}/_exact_fact"))
     tables = {}
     for name in STAGING_MODELS:
-        plans[name].createOrReplaceTempView(name)
+        view = plans[name]
+        if name != "stg_cloud_usage":
+            # Small aggregates read again by the row counts and model tests.
+            view = view.persist(StorageLevel.MEMORY_AND_DISK)
+        view.createOrReplaceTempView(name)
         tables[name] = spark.table(name)
     for name in MART_MODELS:
         path = f"{warehouse}/{name}"
