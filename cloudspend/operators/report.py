@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cloudspend.functions.formatting import date_text, money_text, or_not_available, percent_text
+from cloudspend.functions.formatting import count_text, date_text, money_text, or_not_available, percent_text
 from cloudspend.functions.money import money_sum, money_sum_or_zero
 from cloudspend.functions.ordering import asc, desc, top_k
 
@@ -135,3 +136,38 @@ def display_columns(top: DataFrame) -> DataFrame:
         or_not_available(percent_text("anomaly_pct")).alias("anomaly_pct"),
         "anomaly_severity",
     )
+
+
+# Columns of report results that hold dollar amounts or counts.
+MONEY_COLUMNS = {
+    "total_spend",
+    "total_cost",
+    "daily_cost",
+    "anomaly_amount",
+    "avg_previous_14_days",
+    "stddev_previous_14_days",
+    "avg_record_cost",
+}
+COUNT_COLUMNS = {"total_records", "anomaly_count", "project_count", "over_budget_count", "usage_records"}
+
+
+def display_copy(result: DataFrame) -> DataFrame:
+    """Any report result with dates, money, percents and counts as export text; N/A for NULL.
+
+    Dates become yyyy-MM-dd, money '$1,234.50', percent columns (``*_pct``)
+    '12.50%' and counts '22,500'; other columns (rank, names, labels) are kept.
+    """
+    cols = []
+    for field in result.schema.fields:
+        c, name = F.col(field.name), field.name
+        if isinstance(field.dataType, T.DateType):
+            cols.append(or_not_available(date_text(c)).alias(name))
+        elif name in MONEY_COLUMNS:
+            cols.append(or_not_available(money_text(c)).alias(name))
+        elif name.endswith("_pct"):
+            cols.append(or_not_available(percent_text(c)).alias(name))
+        elif name in COUNT_COLUMNS:
+            cols.append(or_not_available(count_text(c)).alias(name))
+        else:
+            cols.append(c)
+    return result.select(*cols)

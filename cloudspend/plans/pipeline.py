@@ -190,14 +190,14 @@ def report_from_marts(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_report(spark: SparkSession, marts: dict[str, DataFrame], out: str) -> DataFrame:
-    """Write the seven report results and the display copy of the top anomalies; (result, row_count)."""
+    """Write the seven report results and a display-formatted copy of each; (result, row_count)."""
     results = report_from_marts(marts)
     parts = []
     for name in REPORT_RESULTS:
         results[name].write.mode("overwrite").parquet(f"{out}/{name}")
         saved = spark.read.parquet(f"{out}/{name}")
-        if name == "top_anomalies":
-            report.display_columns(saved).write.mode("overwrite").parquet(f"{out}/top_anomalies_display")
+        display = report.display_columns(saved) if name == "top_anomalies" else report.display_copy(saved)
+        display.write.mode("overwrite").parquet(f"{out}/{name}_display")
         parts.append(saved.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count"))
     out_df = parts[0]
     for p in parts[1:]:
