@@ -110,16 +110,22 @@ def visible_projects(combos: DataFrame) -> DataFrame:
     return combos.where(F.col("project").isNotNull()).select("view_id", "project").distinct()
 
 
-def visible_anomalies(views: DataFrame, fact: DataFrame, scores: DataFrame) -> DataFrame:
-    """Flagged anomalies of the projects each view still shows; never rescored."""
+def visible_anomalies(
+    views: DataFrame, fact: DataFrame, scores: DataFrame, combos: DataFrame | None = None
+) -> DataFrame:
+    """Flagged anomalies of the projects each view still shows; never rescored.
+
+    ``combos`` may pass :func:`view_combinations` already built for the same views and fact.
+    """
     flagged = scores.where(F.col("is_anomaly"))
-    projects = visible_projects(view_combinations(views, fact))
+    projects = visible_projects(view_combinations(views, fact) if combos is None else combos)
     return projects.join(flagged, "project", "inner").select("view_id", *scores.columns)
 
 
-def filtered_kpis(views: DataFrame, fact: DataFrame, visible: DataFrame) -> DataFrame:
+def filtered_kpis(views: DataFrame, fact: DataFrame, visible: DataFrame, combos: DataFrame | None = None) -> DataFrame:
     """Per view: spend, records, billing days and number of visible anomalies (zeros when empty)."""
-    totals = view_combinations(views, fact).groupBy("view_id").agg(
+    combos = view_combinations(views, fact) if combos is None else combos
+    totals = combos.groupBy("view_id").agg(
         money(F.sum("_sum")).alias("total_spend"),
         F.sum("_records").cast("bigint").alias("total_records"),
         (F.datediff(F.max("_last"), F.min("_first")) + 1).cast("int").alias("billing_days"),

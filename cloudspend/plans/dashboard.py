@@ -27,9 +27,13 @@ class DashboardData(BillingData):
     def passing(self) -> DataFrame:
         return dashboard.filter_dimensions(self.views, self.fact)
 
+    @cached_property
+    def combos(self) -> DataFrame:
+        return dashboard.view_combinations(self.views, self.fact)
+
     @cached_property
     def visible(self) -> DataFrame:
-        return dashboard.visible_anomalies(self.views, self.fact, self.scores)
+        return dashboard.visible_anomalies(self.views, self.fact, self.scores, self.combos)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def visible_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend, records, billing days and visible anomaly count."""
     d = DashboardData(spark, data_dir, shared=True)
-    return dashboard.filtered_kpis(d.views, d.fact, d.visible)
+    return dashboard.filtered_kpis(d.views, d.fact, d.visible, d.combos)
 
 
 def billing_window(spark: SparkSession, data_dir: str) -> DataFrame:
