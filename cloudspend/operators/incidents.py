@@ -68,7 +68,7 @@ def labelled_days(scores: DataFrame, reviews: DataFrame) -> DataFrame:
     return joined.withColumn("label", (F.col("verdict") == "confirmed").cast("double"))
 
 
-def incident_pipeline(reg_param: float = 0.05) -> Pipeline:
+def incident_estimator(reg_param: float = 0.05) -> Pipeline:
     """Feature assembly, scaling and a regularized logistic regression."""
     return Pipeline(
         stages=[
@@ -81,7 +81,7 @@ def incident_pipeline(reg_param: float = 0.05) -> Pipeline:
 
 def fit_incident_model(labelled: DataFrame, reg_param: float = 0.05) -> PipelineModel:
     """Fit the incident model on labelled days."""
-    return incident_pipeline(reg_param).fit(labelled)
+    return incident_estimator(reg_param).fit(labelled)
 
 
 def incident_probability(model: PipelineModel, days: DataFrame) -> DataFrame:

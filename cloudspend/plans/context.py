@@ -16,14 +16,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in a bare local session, a fresh local folder is
-    made and registered as the checkpoint directory.
+    when neither is set in a local session is a fresh local folder made and
+    registered; on a cluster an unset folder is an error, since executors
+    cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         root = current if current else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cloudspend-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

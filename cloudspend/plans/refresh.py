@@ -225,7 +225,7 @@ def landed_as_lines(landed: DataFrame) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool = True) -> DataFrame:
     """The scheduled refresh: load passing landing files, rebuild and test the models, publish the report.
 
-    Stops at the first failing step, like the scheduled pipeline, and returns
+    Stops at the first failing step, like the scheduled refresh, and returns
     one row per step: (step, status, detail).
     """
     root = run_folder(spark, "refresh")

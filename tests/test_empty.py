@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from cloudspend.plans import pipeline, report
+from cloudspend.plans import refresh, report
 from tests.conftest import TABLES, data_dir
 
 
@@ -29,7 +29,7 @@ def test_report_on_empty_billing(spark, tmp_path):
     assert report.top_projects(spark, folder).count() == 0
     ex = report.executive_summary(spark, folder).first()
     assert (ex.total_spend, ex.top_service, ex.top_project, ex.anomaly_count, ex.over_budget_count) == (None, "N/A", "N/A", 0, 0)
-    counts = {r.result: r.row_count for r in pipeline.publish_cost_report(spark, folder).collect()}
+    counts = {r.result: r.row_count for r in refresh.publish_cost_report(spark, folder).collect()}
     assert counts == {
         "spend_summary": 1,
         "anomaly_count": 1,
