@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = tokenizer(shared.value)
         for batch in texts:
-            yield pd.Series([own.encode(text or "") for text in batch], dtype=object)
+            yield pd.Series([np.array(own.encode(text or ""), np.int32) for text in batch], dtype=object)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts per language from which the context trees are learned, at most.
-TRAINING_TEXTS = 2_000
+#: Labelled texts per language from which the context trees are learned, and languages, at most.
+TRAINING_TEXTS, LANGUAGES = 2_000, 200
 
 #: Texts of one slice when code lengths are summed, in bytes.
 SLICE_BYTES = 4_000_000
@@ -85,17 +85,18 @@ def code_lengths(trees: ContextTrees, texts: list[bytes]) -> np.ndarray:
 
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TRAINING_TEXTS) -> ContextTrees:
-    """Trees from labelled texts, up to ``per_language`` of each language picked by a hash of the text."""
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    rows = (
-        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("place", F.row_number().over(pick)).where(F.col("place") <= per_language)
-        .select("lang", F.col("text").cast("binary").alias("text"))
+    """Trees from labelled texts, about ``per_language`` of each language picked by a hash of the text."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    if not sizes:
+        return ContextTrees([], np.zeros(256, np.int64), np.zeros((1, 0), np.float32))
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["count"]))])
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     texts: dict[str, list[bytes]] = {}
-    for row in rows.toLocalIterator():
-        texts.setdefault(row["lang"], []).append(bytes(row["text"]))
+    for row in rows.where(place < share[F.col("lang")]).toLocalIterator():
+        texts.setdefault(row["lang"], []).append(row["text"].encode())
     return train(texts)
 
 

@@ -7,13 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import bpe, exact_dedup, language_id, toxicity
+from cloudspend.llm import bpe, exact_dedup, language_id, mixing, toxicity, url_filter
 from cloudspend.llm.frames import fold
 from cloudspend.sources.tables import read_table
 
 #: Rank file of the tokeniser within the folder of vocabularies.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Sites whose pages are taken or left without asking the model.
+URL_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; one in five is held out of training to measure the scores."""
@@ -46,3 +55,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = language_id.learn(docs.where(fold(F.col("doc_id")) != 0))
     found = language_id.identify(docs, trees)
     return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a mix that lifts small sources."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.mix(docs)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed or blocked."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
