@@ -118,7 +118,7 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", id_co
             bits = code_lengths(own, list(batch))
             shortest = bits.argmin(1)
             share = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
-            yield pd.DataFrame({"lang_pred": names[shortest], "score": share})
+            yield pd.DataFrame({"lang_pred": pd.Series(names[shortest], dtype=object), "score": share})
 
     rows = docs.select(
         F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).cast("binary").alias("content")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import bpe, exact_dedup, language_id, mixing, toxicity, url_filter
+from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, toxicity, url_filter, vector_graph
 from cloudspend.llm.frames import fold
 from cloudspend.sources.tables import read_table
 
@@ -66,3 +66,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of every page is allowed or blocked."""
     return url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = vector_graph.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return vector_graph.nearest(vectors, vectors.where(F.col("id") % 20 == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a class-based model; one in five is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    model, counts = class_lm.learn(docs.where(fold(F.col("doc_id")) != 1))
+    scored = class_lm.score(docs, model, counts)
+    held_out = (fold(F.col("doc_id")) == 1).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
