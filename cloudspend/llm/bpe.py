@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,8 +48,12 @@ class Tokenizer:
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._ranks = vocabulary
         self._split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text; the strings of special tokens are ordinary text."""
@@ -108,3 +112,19 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col:
             yield pd.Series([b"" if ids is None else own.decode(ids.tolist()) for ids in batch], dtype=object)
 
     return docs.withColumn(bytes_col, content(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+    """``docs`` with the columns of :func:`encode` and :func:`decode`, made in one pass over the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("ids array<int>, content binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = tokenizer(shared.value)
+        for batch in texts:
+            ids = [np.array(own.encode(text or ""), np.int32) for text in batch]
+            content = [own.decode(row.tolist()) for row in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "content": pd.Series(content, dtype=object)})
+
+    coded = docs.withColumn(ids_col, both(F.col(text_col)))
+    return coded.withColumns({bytes_col: F.col(ids_col)["content"], ids_col: F.col(ids_col)["ids"]})

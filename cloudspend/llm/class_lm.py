@@ -82,8 +82,8 @@ def count_pairs(texts: DataFrame, classed: list[str]) -> np.ndarray:
 
     parts = texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(counted, "pair int, count long")
     matrix = np.zeros(size * size)
-    found = parts.groupBy("pair").agg(F.sum("count").alias("count")).toPandas()  # at most the words squared
-    matrix[found["pair"].to_numpy(np.int64)] = found["count"].to_numpy(np.float64)
+    found = parts.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()  # at most the words squared
+    matrix[found["pair"].to_numpy()] = found["count"].to_numpy()
     return matrix.reshape(size, size)
 
 
@@ -156,8 +156,9 @@ def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     counts = written(count_words(texts), "word-counts")
     size = counts.agg(F.sum("count"), F.count(F.lit(1))).first()
     total, distinct = int(size[0] or 0), int(size[1])
-    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
-    classed = [row["word"] for row in top[:CLASSED_WORDS]]
+    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+    frequent = list(zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True))
+    classed = [word for word, _ in frequent[:CLASSED_WORDS]]
     pairs = count_pairs(texts, classed)
     member = np.concatenate([[0], 1 + exchange(pairs[1:-1, 1:-1])]) if classed else np.zeros(1, np.int64)
     classes = int(member.max()) + 2
@@ -171,7 +172,10 @@ def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     rare_words = distinct - 1 - len(classed) if distinct else 0
     emissions = np.log10(np.maximum(totals, 1))
     emissions[-1] = np.log10(totals[-1] + 0.5 * (rare_words + 1))
-    common = {row["word"].encode(): (int(member[i + 1]) if i < len(classed) else classes - 1, row["count"]) for i, row in enumerate(top)}
+    common = {
+        word.encode(): (int(member[i + 1]) if i < len(classed) else classes - 1, count)
+        for i, (word, count) in enumerate(frequent)
+    }
     ends = int(pairs[:, 0].sum())
     common[END.encode()] = (0, ends)
     return ClassModel(transitions, common, emissions, total, distinct), counts

@@ -36,7 +36,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    coded = bpe.round_trip(docs, ranks)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
