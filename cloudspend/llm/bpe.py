@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: The split pattern that goes with the rank files.
@@ -31,6 +30,9 @@ LONG_GAP = 1000
 #: Texts of up to so many characters are given to the tokeniser whole, longer ones in parts.
 WHOLE_CHARS = 100_000
 
+#: Rows whose ids a task holds at once.
+ROWS_AT_ONCE = 200
+
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
     """Content of a rank file: base64 token and rank on each line.
@@ -80,21 +82,37 @@ def tokenizer(ranks: bytes) -> Tokenizer:
     return Tokenizer(ranks)
 
 
+def _lists(rows: list[list[int]]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    values = np.fromiter((i for row in rows for i in row), np.int32, int(ends[-1]))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _mapped(docs: DataFrame, ranks: bytes, source: str, added: T.StructType, work: Callable[[Tokenizer, list], list[pa.Array]]) -> DataFrame:
+    """``docs`` with the ``added`` columns, which ``work`` makes from ``source``, a few rows at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kept = [name for name in docs.columns if name not in added.names]
+    place = docs.columns.index(source)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = tokenizer(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                columns = [part.column(i) for i, name in enumerate(part.schema.names) if name in kept]
+                yield pa.RecordBatch.from_arrays(columns + work(own, part.column(place).to_pylist()), kept + added.names)
+
+    return docs.mapInArrow(run, T.StructType([docs.schema[name] for name in kept] + added.fields))
+
+
 def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in the column ``ids_col``.
 
     A null or empty text has no ids. All other columns stay, whatever their
     names; a column that is already called ``ids_col`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = tokenizer(shared.value)
-        for batch in texts:
-            yield pd.Series([np.array(own.encode(text or ""), np.int32) for text in batch], dtype=object)
-
-    return docs.withColumn(ids_col, ids(F.col(text_col)))
+    added = T.StructType().add(ids_col, T.ArrayType(T.IntegerType()))
+    return _mapped(docs, ranks, text_col, added, lambda own, texts: [_lists([own.encode(text or "") for text in texts])])
 
 
 def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -103,28 +121,16 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col:
     Bytes are returned as they are, since a cut sequence of ids need not be
     valid UTF-8. Null and empty sequences give no bytes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf(T.BinaryType())
-    def content(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = tokenizer(shared.value)
-        for batch in rows:
-            yield pd.Series([b"" if ids is None else own.decode(ids.tolist()) for ids in batch], dtype=object)
-
-    return docs.withColumn(bytes_col, content(F.col(ids_col)))
+    added = T.StructType().add(bytes_col, T.BinaryType())
+    return _mapped(docs, ranks, ids_col, added, lambda own, rows: [pa.array([own.decode(ids or []) for ids in rows], pa.binary())])
 
 
 def round_trip(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with the columns of :func:`encode` and :func:`decode`, made in one pass over the texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("ids array<int>, content binary")
-    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = tokenizer(shared.value)
-        for batch in texts:
-            ids = [np.array(own.encode(text or ""), np.int32) for text in batch]
-            content = [own.decode(row.tolist()) for row in ids]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "content": pd.Series(content, dtype=object)})
+    def both(own: Tokenizer, texts: list) -> list[pa.Array]:
+        ids = [own.encode(text or "") for text in texts]
+        return [_lists(ids), pa.array([own.decode(row) for row in ids], pa.binary())]
 
-    coded = docs.withColumn(ids_col, both(F.col(text_col)))
-    return coded.withColumns({bytes_col: F.col(ids_col)["content"], ids_col: F.col(ids_col)["ids"]})
+    added = T.StructType().add(ids_col, T.ArrayType(T.IntegerType())).add(bytes_col, T.BinaryType())
+    return _mapped(docs, ranks, text_col, added, both)
