@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, toxicity, url_filter, vector_graph
+from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, ngram_join, toxicity, url_filter, vector_graph
 from cloudspend.llm.frames import fold
 from cloudspend.sources.tables import read_table
 
@@ -81,3 +81,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = class_lm.score(docs, model, counts)
     held_out = (fold(F.col("doc_id")) == 1).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicate documents that each document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
