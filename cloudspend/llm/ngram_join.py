@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cloudspend.llm.components import components
 from cloudspend.llm.frames import written
+from cloudspend.llm.hashing import mixed
 
 #: Words of an n-gram, and the similarity from which two texts are linked, in percent.
 WORDS, PERCENT = 5, 75
@@ -46,11 +47,6 @@ def _constants() -> tuple[np.ndarray, np.ndarray]:
     return odd(WORDS), odd(KEYS * HASHES)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
 class Shingler:
     """Sets of hashed word n-grams; A-Z are lower-cased and words end at ASCII white space."""
 
@@ -73,7 +69,7 @@ class Shingler:
             return hashes
         total = np.zeros(n, np.uint64)
         for i in range(min(WORDS, len(hashes))):
-            total = _mixed(total + hashes[i : i + n] * factors[i])
+            total = mixed(total + hashes[i : i + n] * factors[i])
         return np.unique(total + np.uint64(min(WORDS, len(hashes))))
 
 
@@ -85,7 +81,7 @@ def min_hash_keys(grams: np.ndarray) -> np.ndarray:
         least = np.minimum(least, (grams[start : start + 2048, None] * factors).min(0))
     key = np.arange(KEYS, dtype=np.uint64)
     for part in least.reshape(KEYS, HASHES).T:
-        key = _mixed(key * factors[0] + part)
+        key = mixed(key * factors[0] + part)
     return key.view(np.int64)
 
 
@@ -183,6 +179,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return result.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest id; all columns stay.
+
+    Texts without words and rows with a null id all stay, and so do all rows of a kept id.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    dropped = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+
+
 def _across_blocks(large: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the blocks of large tiles, where members of one tile are still apart.
 

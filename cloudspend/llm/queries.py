@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, ngram_join, toxicity, url_filter, vector_graph
+from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, ngram_join, repeated_spans, toxicity, url_filter, vector_graph
 from cloudspend.llm.frames import fold
 from cloudspend.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicate documents that each document belongs to."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    cleaned = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.llm.frames import written
@@ -185,13 +185,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
     return Classifier(float(model.intercept), weights)
 
 
-def score(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5.
-
-    The whole text counts, whatever its length. A null or empty text gets the
-    score of a text without known words. Other columns are not read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most FEATURES terms
+def probability(spark: SparkSession, model: Classifier, text: Column) -> Column:
+    """Probability that a whole text is toxic; null and empty texts get that of a text without known words."""
+    shared = spark.sparkContext.broadcast(model)  # at most FEATURES terms
 
     @F.pandas_udf("double")
     def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -199,5 +195,20 @@ def score(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col:
         for batch in batches:
             yield pd.Series([own.score(text or "") for text in batch], dtype="float64")
 
-    scored = docs.select(F.col(id_col).alias("id"), toxic(F.col(text_col)).alias("score"))
+    return toxic(text)
+
+
+def score(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5.
+
+    Repeated rows are scored each by itself and an empty table gives no rows.
+    Other columns are not read, whatever their names.
+    """
+    score_col = probability(docs.sparkSession, model, F.col(text_col)).alias("score")
+    scored = docs.select(F.col(id_col).alias("id"), score_col)
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that score 0.5 or more; all columns stay."""
+    return docs.where(probability(docs.sparkSession, model, F.col(text_col)) < 0.5)
