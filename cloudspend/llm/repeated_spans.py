@@ -53,12 +53,12 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _least(x: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` neighbours."""
+def _of_neighbours(choose: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest or largest of each ``width`` neighbours, as ``choose`` is the minimum or the maximum."""
     step = 1
     while 2 * step <= width:
-        x, step = np.minimum(x[:-step], x[step:]), 2 * step
-    return np.minimum(x[: len(x) - (width - step)], x[width - step :]) if width > step else x
+        x, step = choose(x[:-step], x[step:]), 2 * step
+    return choose(x[: len(x) - (width - step)], x[width - step :]) if width > step else x
 
 
 class Chunk:
@@ -67,19 +67,23 @@ class Chunk:
     def __init__(self, texts: list[bytes]):
         self.texts = texts
         data = np.frombuffer(b"".join(texts), np.uint8)
-        ends = np.cumsum([len(t) for t in texts])
+        lengths = [len(t) for t in texts]
+        text_of, end_of = np.repeat(np.arange(len(texts)), lengths), np.repeat(np.cumsum(lengths), lengths)
         starts, hashes, runs, digits, sums, twice = [], [], [], [], [], []
         for first in range(0, len(data), SLICE):
             part = data[first : first + SLICE + REPEAT - 1]
             if len(part) < REPEAT:
                 break
             grams, whole = _hashes(part, DIGIT), _hashes(part, REPEAT)
-            least = _least(grams, REPEAT - DIGIT + 1)
+            reach = REPEAT - DIGIT + 1
+            least = _of_neighbours(np.minimum, grams, reach)
             at = np.arange(first, first + len(whole))
-            text = np.searchsorted(ends, at, side="right")
-            inside = np.flatnonzero(at + REPEAT <= ends[text])
+            text = text_of[first : first + len(whole)]
+            inside = np.flatnonzero(at + REPEAT <= end_of[first : first + len(whole)])
             if not len(inside):
                 continue
+            padded = np.concatenate([np.zeros(reach - 1, np.uint64), least, np.zeros(reach - 1, np.uint64)])
+            chosen = _of_neighbours(np.maximum, padded, reach) == grams  # the first digit of some suffix
             least, whole, at, text = least[inside], whole[inside], at[inside], text[inside]
             new = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
             first_digit, fresh = least[new], np.zeros(len(at), np.int64)
@@ -90,7 +94,7 @@ class Chunk:
             digits.append(mixed(first_digit))  # smallest hashes are small numbers; these are even
             sums.append(np.add.reduceat(mixed(whole), new) + np.diff(np.r_[new, len(at)]).astype(np.uint64))
             # A first digit that comes twice within reach can repeat a suffix inside one run.
-            here = np.flatnonzero(np.isin(grams, first_digit))
+            here = np.flatnonzero(chosen)
             close = (grams[here[1:]] == grams[here[:-1]]) & (np.diff(here) <= REPEAT)
             twice.append(np.isin(first_digit, grams[here[1:]][close]))
         join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
@@ -234,8 +238,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if own:
                 repeated |= (place >= 0) & np.concatenate(own).astype(bool)[place]
             change = np.zeros(sum(row["lengths"]) + 1, np.int32)
-            np.add.at(change, chunk.starts[repeated], 1)
-            np.add.at(change, chunk.starts[repeated] + REPEAT, -1)
+            change[chunk.starts[repeated]] = 1  # no two suffixes start at one byte
+            change[chunk.starts[repeated] + REPEAT] -= 1
             covered = np.cumsum(change[:-1]) > 0
             ends = np.cumsum(row["lengths"])
             found = [_cleaned(t, covered[end - len(t) : end]) for t, end in zip(chunk.texts, ends, strict=True)]
