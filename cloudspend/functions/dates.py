@@ -11,12 +11,12 @@ ISO_DATE = "yyyy-MM-dd"
 def parse_date(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` text as a date; NULL when NULL or not a valid date.
 
-    Only ten-character text with dashes at positions 5 and 8 is cast; the cast
+    Only ten-character text of eight digits and two dashes is cast; the cast
     then accepts exactly the valid ``yyyy-MM-dd`` dates. This gives the same
     result as parsing with the pattern, at the cost of a plain cast.
     """
     c = F.col(c) if isinstance(c, str) else c
-    shaped = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    shaped = (F.length(c) == 10) & c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(shaped, c.try_cast("date"))
 
 

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.joins import broadcast_if_small
 from cloudspend.functions.money import exact_sum, money
 from cloudspend.functions.ordering import asc, desc, top_k_per_group
 from cloudspend.operators.report import anomaly_order
@@ -69,7 +68,7 @@ def apply_views(rows: DataFrame, views: DataFrame, dims: dict[str, str] = ALL_DI
         *[F.col(f"_k{i}.w").alias(f"_w{i}") for i in range(len(dims))],
         *[F.col(f"_k{i}.v").alias(f"_v{i}") for i in range(len(dims))],
     )
-    vk = broadcast_if_small(view_keys(views, dims))
+    vk = (view_keys(views, dims))
     cond = None
     for i in range(len(dims)):
         part = (keyed[f"_w{i}"] == vk[f"_w{i}"]) & keyed[f"_v{i}"].eqNullSafe(vk[f"_v{i}"])

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cloudspend.operators import dashboard
-from cloudspend.functions.joins import broadcast_if_small
 from cloudspend.plans.context import BillingData, run_folder
 
 
@@ -104,4 +103,4 @@ def saved_cutoffs(spark: SparkSession, usage: DataFrame, k: int = 100) -> DataFr
     """Recent-line cutoffs per filter combination, written once and broadcast when small."""
     path = f"{run_folder(spark, 'recent-cutoffs')}/cutoffs"
     dashboard.recent_cutoffs(usage, k).write.mode("overwrite").parquet(path)
-    return broadcast_if_small(spark.read.parquet(path))
+    return (spark.read.parquet(path))

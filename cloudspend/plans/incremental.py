@@ -15,7 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cloudspend.functions.joins import broadcast_if_small
 from cloudspend.operators.models import stg_cloud_usage
 from cloudspend.plans.context import BillingData, run_folder
 from cloudspend.plans.ingest import write_batches
@@ -62,7 +61,7 @@ class DeliveryLoader:
 
     def load_data(self, lines: DataFrame, pending: DataFrame) -> None:
         """Write (or rewrite) the rows of the pending batches; other batches are untouched."""
-        rows = lines.join(broadcast_if_small(pending.select("batch_id")), "batch_id", "left_semi")
+        rows = lines.join((pending.select("batch_id")), "batch_id", "left_semi")
         write_batches(rows.select(*LINE_COLUMNS), self.table_path)
 
     def record(self, pending: DataFrame, run: str) -> None:
@@ -102,7 +101,7 @@ def refresh_scores(store: DailySpendStore, lines: DataFrame, batches: DataFrame,
     try:
         if pending.count() == 0:
             return False
-        new_lines = lines.join(broadcast_if_small(pending), "batch_id", "left_semi")
+        new_lines = lines.join((pending), "batch_id", "left_semi")
         latest = store.latest_version()
         version = 1 if latest is None else latest + 1
         return store.add(daily_deltas(stg_cloud_usage(new_lines)), version, pending)

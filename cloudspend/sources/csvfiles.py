@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloudspend.schema import BILLING_COLUMNS, NUMERIC_COLUMNS
-from cloudspend.sources.landing import as_flag, missing_to_null
+from cloudspend.sources.landing import as_flag, as_number, missing_to_null
 
 # RFC 4180 quoting: quote fields holding the delimiter, quotes or line breaks
 # and double the quotes inside; keep spaces exactly.
@@ -35,13 +35,15 @@ def write_billing_csv(lines: DataFrame, path: str) -> None:
 def read_billing_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headered billing CSV files, binding columns by header name, as billing types.
 
-    Empty fields and null tokens become NULL; fields may span lines when quoted.
+    Empty fields, null tokens and numbers that don't parse become NULL; fields may
+    span lines when quoted. All files of a folder must have the same header; the
+    read stops at a file whose columns differ or stand in another order.
     """
-    raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
     text = raw.select(*[missing_to_null(F.col(c)).alias(c) for c in BILLING_COLUMNS])
     return text.select(
         *[
-            F.col(c).cast("double").alias(c)
+            as_number(F.col(c)).alias(c)
             if c in NUMERIC_COLUMNS
             else as_flag(F.col(c)).alias(c)
             if c == "is_tagged"
