@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from cloudspend.llm.frames import blocks_of, written
 from cloudspend.llm.hashing import mixed
 
-#: Length from which a repeated string is removed, and of its first digit, in bytes.
-REPEAT, DIGIT = 200, 100
+#: Length of the first digit in bytes, and that from which a repeated string is removed: two digits.
+DIGIT = 100
+REPEAT = 2 * DIGIT
 
-#: Bytes of the texts that are sorted together, and of the part of them that is hashed at once.
-CHUNK, SLICE = 1_000_000, 1_000_000
+#: Bytes of the texts that are sorted together, and of the part of them that is hashed
+#: at once, whose arrays fit a processor's cache.
+CHUNK, SLICE = 1_000_000, 65_536
 
 #: Bytes of the corpus for which one task sorts the digits.
 SORTED = 50_000_000
@@ -38,17 +40,21 @@ ALONE, REPEATED, COMPARED, OPEN = range(4)
 _BYTES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of each string whose two parts have the given hashes."""
+    return mixed(first * np.uint64(0x2545F4914F6CDD1D) + second)
+
+
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the string of ``length`` bytes that starts at each byte, by doubling."""
-    factor = np.uint64(0x2545F4914F6CDD1D)
     power, step, out, covered = _BYTES[data], 1, None, 0
     while step <= length:
         if length & step:
             part = power[covered:]
-            out = part if out is None else mixed(out[: len(part)] * factor + part[: len(out)])
+            out = part if out is None else _joined(out[: len(part)], part[: len(out)])
             covered += step
         if 2 * step <= length:
-            power = mixed(power[:-step] * factor + power[step:])
+            power = _joined(power[:-step], power[step:])
         step *= 2
     return out
 
@@ -74,7 +80,8 @@ class Chunk:
             part = data[first : first + SLICE + REPEAT - 1]
             if len(part) < REPEAT:
                 break
-            grams, whole = _hashes(part, DIGIT), _hashes(part, REPEAT)
+            grams = _hashes(part, DIGIT)
+            whole = _joined(grams[:-DIGIT], grams[DIGIT:])
             reach = REPEAT - DIGIT + 1
             least = _of_neighbours(np.minimum, grams, reach)
             at = np.arange(first, first + len(whole))

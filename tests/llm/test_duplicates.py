@@ -69,6 +69,7 @@ def test_components_of_a_chain_and_a_star(spark):
 @pytest.mark.parametrize("size", [1_000_000, 700])
 def test_repeated_strings_equal_all_substrings(spark, docs, monkeypatch, size):
     monkeypatch.setattr(repeated_spans, "CHUNK", size)
+    monkeypatch.setattr(repeated_spans, "SLICE", size // 2)
     texts = {row[0]: (row[1] or "").encode() for row in documents()}
     seen = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
     expected = {}
