@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cloudspend.operators import anomalies, budgets, dashboard, explore, models, quality, report
 from cloudspend.plans.context import BillingData, run_folder
 from cloudspend.plans.dashboard import saved_cutoffs
-from cloudspend.plans.ingest import IngestPaths, LANDING_COLUMNS, ingest_files, read_batches
+from cloudspend.plans.ingest import IngestPaths, ingest_files, loaded_lines
 from cloudspend.schema import LINE_COLUMNS
 
 STAGING_MODELS = ["stg_cloud_usage", "stg_projects", "stg_services"]
@@ -233,7 +233,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool
     loaded_rows = sum(r["rows_loaded"] for r in summary)
     steps.append(("load", "ok", f"{loaded_files} of {len(summary)} files loaded, {loaded_rows} rows"))
 
-    landed = read_batches(spark, paths.landing_table, LANDING_COLUMNS)
+    landed = loaded_lines(spark, paths)
     lines = data.lines.select(*LINE_COLUMNS).unionByName(landed_as_lines(landed))
     lines.write.mode("overwrite").parquet(f"{root}/billing_lines")
     lines = spark.read.parquet(f"{root}/billing_lines")
