@@ -97,8 +97,11 @@ def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) ->
     return BuiltModels(tables, warehouse)
 
 
-def failed_tests(built: BuiltModels) -> list[tuple[str, str, int]]:
-    rows = built.tests().where(~F.col("passed")).collect()
+def failed_tests(spark: SparkSession, built: BuiltModels) -> list[tuple[str, str, int]]:
+    """Run the model tests once, save their results next to the marts and return those that failed."""
+    path = f"{built.warehouse}/_model_tests"
+    built.tests().write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).where(~F.col("passed")).collect()
     return [(r["model"], r["column_name"], r["failures"]) for r in rows]
 
 
@@ -110,11 +113,9 @@ def build_and_test(spark: SparkSession, lines: DataFrame, warehouse: str, fail_o
     downstream steps do not run on data that broke a test.
     """
     built = build_model_tables(spark, lines, warehouse)
-    built.tests().write.mode("overwrite").parquet(f"{warehouse}/_model_tests")
-    if fail_on_test_failure:
-        failed = failed_tests(built)
-        if failed:
-            raise ModelTestFailure(failed)
+    failed = failed_tests(spark, built)
+    if failed and fail_on_test_failure:
+        raise ModelTestFailure(failed)
     return built
 
 
@@ -220,8 +221,8 @@ def landed_as_lines(landed: DataFrame) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool = True) -> DataFrame:
     """The scheduled refresh: load passing landing files, rebuild and test the models, publish the report.
 
-    Stops at the first failing step, like the scheduled refresh, and returns
-    one row per step: (step, status, detail).
+    The new rows are read beside the billing table, which is not copied. Stops
+    at the first failing step and returns one row per step: (step, status, detail).
     """
     root = run_folder(spark, "refresh")
     data = BillingData(spark, data_dir)
@@ -235,14 +236,11 @@ def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool
 
     landed = loaded_lines(spark, paths)
     lines = data.lines.select(*LINE_COLUMNS).unionByName(landed_as_lines(landed))
-    lines.write.mode("overwrite").parquet(f"{root}/billing_lines")
-    lines = spark.read.parquet(f"{root}/billing_lines")
 
     built = build_model_tables(spark, lines, f"{root}/warehouse")
     steps.append(("build_models", "ok", f"{len(built.tables)} models built"))
 
-    built.tests().write.mode("overwrite").parquet(f"{root}/warehouse/_model_tests")
-    failed = failed_tests(built)
+    failed = failed_tests(spark, built)
     if failed:
         steps.append(("test_models", "failed", f"{len(failed)} of 35 tests failed"))
     else:
