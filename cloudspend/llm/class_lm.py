@@ -1,14 +1,17 @@
 """Language-model scores from a class-based bigram model.
 
 The most frequent words are sorted into classes by exchange: each word in turn
-moves to the class that makes the corpus likeliest. A text's probability is the
-product of class transitions and of each word's share of its class. All rarer
-words form one class; after them the last frequent word's class stays the context.
+moves to the class that makes the corpus likeliest. Every other word that occurs
+a few times then joins the class that fits the classes around it best, however
+many such words there are. A text's probability is the product of class
+transitions and of each word's share of its class. Words seen less often form one
+class; after them the last classed word's class stays the context.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +26,10 @@ from cloudspend.llm.frames import written
 #: Words that get a class by exchange, and the number of their classes.
 CLASSED_WORDS, CLASSES = 2_000, 48
 
-#: Words whose counts every task knows; the counts of all others are joined.
+#: Occurrences from which on any other word gets a class too.
+CLASSED_COUNT = 3
+
+#: Words whose classes and counts every task knows; those of all others are joined.
 COMMON_WORDS = 100_000
 
 #: Passes of the exchange over all classed words.
@@ -35,6 +41,9 @@ HELD_WORDS = 500_000
 #: The token after each text. It holds a space, so no word equals it.
 END = "end of text"
 
+#: Code of a word whose class is still to be joined.
+OPEN = 255
+
 
 def words(text: bytes | None) -> list[bytes]:
     """Tokens of a text: A-Z in lower case, split at ASCII white space, without the end."""
@@ -100,6 +109,66 @@ def _pair_codes(known: dict[bytes, int], size: int, tokens: list[bytes]) -> np.n
     return _contexts(nexts, rare) * size + nexts
 
 
+def _transitions(table: np.ndarray) -> np.ndarray:
+    """Log10 of each class's chance after each other; contexts seen rarely lean on how frequent the classes are overall."""
+    overall = (table.sum(0) + 1) / (table.sum() + len(table))
+    return np.log10((table + 5 * overall) / (table.sum(1, keepdims=True) + 5))
+
+
+def place_words(texts: DataFrame, known: dict[bytes, int], table: np.ndarray) -> DataFrame:
+    """``word``, ``count`` and ``class`` of every word that isn't ``known``.
+
+    ``table`` counts how often each class of the known words follows each other.
+    A word joins the class with the highest likelihood between the known words
+    right beside it; below :data:`CLASSED_COUNT` it gets the last class.
+    """
+    classes, rare = len(table), len(table) - 1
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[bytes, array] = defaultdict(lambda: array("H"))
+        for batch in batches:
+            for text in batch["text"]:
+                tokens = words(text.as_py())
+                codes = np.array([0, *[shared.value.get(w, rare) for w in tokens], 0], np.int64)
+                others = np.flatnonzero(codes[1:-1] == rare)
+                sides = codes[others] * classes + codes[others + 2]
+                for i, side in zip(others.tolist(), sides.tolist(), strict=True):
+                    held[tokens[i]].append(side)
+                if len(held) > HELD_WORDS:
+                    yield _sides(held)
+                    held.clear()
+        yield _sides(held)
+
+    logs = _transitions(table)
+    before, after = logs - np.log10((table.sum(0) + 1) / (table.sum() + classes)), logs.T.copy()
+    before[rare] = after[rare] = 0  # a neighbour without a class says nothing
+    fit = (before[:, None, :] + after[None, :, :]).reshape(classes * classes, classes)
+    fit[:, [0, rare]] = -np.inf
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for parts in batch["sides"]:
+                sides = np.frombuffer(b"".join(parts), np.uint16)
+                if len(sides) < CLASSED_COUNT or rare < 2:
+                    found.append((len(sides), rare))
+                elif len(sides) < len(fit):
+                    found.append((len(sides), int(fit[sides].sum(0).argmax())))
+                else:
+                    times = np.bincount(sides, minlength=len(fit))
+                    found.append((len(sides), int((times[times > 0] @ fit[times > 0]).argmax())))
+            yield pd.DataFrame({"word": batch["word"], "count": [n for n, _ in found], "class": [c for _, c in found]})
+
+    parts = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(around, "word string, sides binary")
+    return parts.groupBy("word").agg(F.collect_list("sides").alias("sides")).mapInPandas(chosen, "word string, count long, class int")
+
+
+def _sides(held: dict[bytes, array]) -> pa.RecordBatch:
+    found = [pa.array([w.decode() for w in held], pa.string()), pa.array([x.tobytes() for x in held.values()], pa.binary())]
+    return pa.RecordBatch.from_arrays(found, ["word", "sides"])
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -152,36 +221,103 @@ class ClassModel:
 
 
 def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all rows of ``text``, and the count of every word."""
+    """The model of all rows of ``text``, and the count and class of every word."""
+    spark = texts.sparkSession
     counts = written(count_words(texts), "word-counts")
     size = counts.agg(F.sum("count"), F.count(F.lit(1))).first()
     total, distinct = int(size[0] or 0), int(size[1])
-    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
-    frequent = list(zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True))
-    classed = [word for word, _ in frequent[:CLASSED_WORDS]]
+    top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(CLASSED_WORDS).toArrow()
+    classed = top["word"].to_pylist()
     pairs = count_pairs(texts, classed)
     member = np.concatenate([[0], 1 + exchange(pairs[1:-1, 1:-1])]) if classed else np.zeros(1, np.int64)
     classes = int(member.max()) + 2
-    member = np.append(member, classes - 1)
-    one = np.eye(classes)[member]
-    table = one.T @ pairs @ one
-    overall = (table.sum(0) + 1) / (table.sum() + classes)
-    # Contexts seen rarely lean on how frequent the classes are overall.
-    transitions = np.log10((table + 5 * overall) / (table.sum(1, keepdims=True) + 5))
+    one = np.eye(classes)[np.append(member, classes - 1)]
+    known = {word.encode(): int(member[i + 1]) for i, word in enumerate(classed)}
+    placed = place_words(texts, known, one.T @ pairs @ one)
+    first = list(zip([END, *classed], [int(pairs[:, 0].sum()), *top["count"].to_pylist()], member.tolist(), strict=True))
+    lexicon = written(placed.union(spark.createDataFrame(first, placed.schema)), "word-classes")
+
+    top = lexicon.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+    common = dict(zip((w.encode() for w in top["word"].to_pylist()), zip(top["class"].to_pylist(), top["count"].to_pylist(), strict=True), strict=True))
+    common[END.encode()] = (0, first[0][1])
+    table = count_classes(coded(texts.select(F.monotonically_increasing_id().alias("row"), "text"), common, lexicon, classes), classes)
     totals = table.sum(0)
-    rare_words = distinct - 1 - len(classed) if distinct else 0
+    rare_words = lexicon.where(F.col("class") == classes - 1).count()
     emissions = np.log10(np.maximum(totals, 1))
     emissions[-1] = np.log10(totals[-1] + 0.5 * (rare_words + 1))
-    common = {
-        word.encode(): (int(member[i + 1]) if i < len(classed) else classes - 1, count)
-        for i, (word, count) in enumerate(frequent)
-    }
-    ends = int(pairs[:, 0].sum())
-    common[END.encode()] = (0, ends)
-    return ClassModel(transitions, common, emissions, total, distinct), counts
+    return ClassModel(_transitions(table), common, emissions, total, distinct), lexicon
+
+
+def coded(rows: DataFrame, common: dict[bytes, tuple[int, int]], lexicon: DataFrame, classes: int) -> DataFrame:
+    """The class of every token of each ``row``'s ``text``, with the counts of its words.
+
+    ``codes`` has a byte for each token and the end, :data:`OPEN` where the class
+    is the next one of ``joined``. ``logs`` sums the logs of smoothed counts and
+    ``shares`` those of the counts that the class model divides by class totals.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(common)  # at most COMMON_WORDS words
+    rare = classes - 1
+
+    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(
+                [(row, *_look_up(shared.value, rare, words(text))) for row, text in zip(batch["row"], batch["text"], strict=True)],
+                columns=["row", "codes", "n_known", "logs", "shares", "others"],
+            )
+
+    schema = "row long, codes binary, n_known long, logs double, shares double, others array<string>"
+    parts = written(rows.select("row", F.col("text").cast("binary").alias("text")).mapInPandas(looked_up, schema), "text-classes")
+    others = parts.select("row", F.posexplode("others").alias("place", "word"))
+    count, kind = F.coalesce("count", F.lit(0)), F.coalesce("class", F.lit(rare))
+    found = others.join(lexicon, "word", "left").groupBy("row").agg(
+        F.sum((count > 0).cast("long")).alias("known"),
+        F.sum(F.log10(count + 0.5)).alias("more_logs"),
+        F.sum(F.log10(F.when(kind == rare, count + 0.5).otherwise(count))).alias("more_shares"),
+        F.sort_array(F.collect_list(F.struct("place", kind.alias("class"))))["class"].alias("joined"),
+    )
+    more = lambda name, extra: (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
+    return parts.join(found, "row", "left").select(
+        "row", "codes", "joined", more("n_known", "known"), more("logs", "more_logs"), more("shares", "more_shares"),
+    )
+
+
+def _look_up(common: dict[bytes, tuple[int, int]], rare: int, tokens: list[bytes]) -> tuple[bytes, int, float, float, list[str]]:
+    """Classes of the tokens and the end, known tokens, logs of their counts, and the words to join."""
+    found = [common.get(w, (OPEN, 0)) for w in tokens]
+    others = [w.decode() for w, (code, _) in zip(tokens, found, strict=True) if code == OPEN]
+    found.append(common.get(END.encode(), (0, 0)))
+    codes, counts = np.array(found, np.int64).T
+    logs = np.log10(counts + 0.5)
+    shares = np.where(codes == rare, logs, np.log10(np.maximum(counts, 1)))
+    here = codes != OPEN
+    return codes.astype(np.uint8).tobytes(), int((counts > 0).sum()), float(logs[here].sum()), float(shares[here].sum()), others
+
+
+def _classes_of(codes: bytes, joined: np.ndarray | None) -> np.ndarray:
+    own = np.frombuffer(codes, np.uint8).astype(np.int64)
+    if joined is not None:
+        own[own == OPEN] = joined
+    return own
 
 
-def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_classes(texts: DataFrame, classes: int) -> np.ndarray:
+    """How often each class follows each other in coded texts, as a matrix."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(classes * classes, np.int64)
+        for batch in batches:
+            for codes, joined in zip(batch["codes"], batch["joined"], strict=True):
+                own = _classes_of(codes, joined)
+                table += np.bincount(_contexts(own, classes - 1) * classes + own, minlength=len(table))
+        yield pd.DataFrame({"pair": np.flatnonzero(table), "count": table[table > 0]})
+
+    table = np.zeros(classes * classes)
+    found = texts.select("codes", "joined").mapInPandas(counted, "pair int, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    table[found["pair"].to_numpy()] = found["count"].to_numpy()
+    return table.reshape(classes, classes)
+
+
+def score(docs: DataFrame, model: ClassModel, lexicon: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text with its end under the
@@ -189,45 +325,22 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "
     or empty text is only an end. Rows that repeat an id are scored each by
     itself. If nothing was learned, every word is unknown. Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most COMMON_WORDS words
+    transitions, emissions = model.transitions, model.emissions
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = shared.value
         for batch in batches:
-            yield pd.DataFrame(
-                [(row, *_score_text(own, words(text))) for row, text in zip(batch["row"], batch["text"], strict=True)],
-                columns=["row", "n_tokens", "n_known", "logs", "score", "others"],
-            )
-
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
-    schema = "row long, n_tokens long, n_known long, logs double, score double, others array<string>"
-    ids = rows.select("row", "id")
-    parts = written(rows.select("row", "text").mapInPandas(scored, schema), "text-scores")
-    others = parts.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    found = others.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("more"),
-    )
-    more = F.coalesce("more", F.lit(0.0))
+            moves = []
+            for codes, joined in zip(batch["codes"], batch["joined"], strict=True):
+                own = _classes_of(codes, joined)
+                moves.append(float(transitions[_contexts(own, len(emissions) - 1), own].sum() - emissions[own].sum()))
+            out = batch[["row", "n_known", "logs"]]
+            yield out.assign(n_tokens=batch["codes"].map(len), score=batch["shares"] + np.array(moves, float))
+
+    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    texts = coded(rows.select("row", "text"), model.common, lexicon, len(emissions))
+    found = texts.mapInPandas(scored, "row long, n_known long, logs double, n_tokens long, score double")
     per_token = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
-    return parts.join(ids, "row").join(found, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + more - F.col("n_tokens") * per_token).alias("base_score"), (F.col("score") + more).alias("score"),
+    return found.join(rows.select("row", "id"), "row").select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * per_token).alias("base_score"), "score",
     )
-
-
-def _score_text(model: ClassModel, tokens: list[bytes]) -> tuple[int, int, float, float, list[str]]:
-    """Token count, known tokens, logs of their counts, the class model's part, and the words to look up."""
-    rare = len(model.emissions) - 1
-    found = [model.common.get(w) for w in tokens]
-    others = [w.decode() for w, known in zip(tokens, found, strict=True) if known is None]
-    found.append(model.common.get(END.encode(), (0, 0)))
-    classes = np.array([rare if known is None else known[0] for known in found], np.int64)
-    counts = np.array([np.nan if known is None else known[1] for known in found])
-    joined = np.isnan(counts)
-    logs = np.log10(counts[~joined] + 0.5)
-    exact = np.log10(np.maximum(counts[~joined], 1))
-    emitted = np.where(classes[~joined] == rare, logs, exact).sum() - model.emissions[classes].sum()
-    moves = model.transitions[_contexts(classes, rare), classes].sum()
-    return len(found), int((counts > 0).sum()), float(logs.sum()), float(moves + emitted), others

@@ -81,6 +81,29 @@ def test_class_model_is_a_distribution_and_beats_word_frequencies(spark):
     assert rows[3]["base_score"] == pytest.approx(expected)
 
 
+def test_other_words_join_the_class_that_fits_their_neighbours(spark):
+    known = {**dict.fromkeys([b"a", b"b"], 1), **dict.fromkeys([b"x", b"y"], 2)}
+    table = np.array([[0, 9, 0, 0], [0, 0, 90, 5], [9, 80, 0, 5], [0, 0, 0, 0]])
+    rows = spark.createDataFrame([("a x left y b right a x",)] * 3 + [("once x",), ("",), (None,)], "text string")
+    found = {tuple(r) for r in class_lm.place_words(rows, known, table).collect()}
+    assert found == {("left", 3, 1), ("right", 3, 2), ("once", 1, 3)}
+
+
+def test_words_beyond_the_exchange_are_classed_and_scored_alike_when_joined(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "CLASSED_WORDS", 8)
+    draw = random.Random(5)
+    left, right = ([*often] * 10 + [f"{often}{i}" for i in range(40)] for often in ("abcd", "wxyz"))
+    rows = spark.createDataFrame([(i, " ".join(w for _ in range(30) for w in (draw.choice(left), draw.choice(right)))) for i in range(60)], "doc_id long, text string")
+    scores = []
+    for common in (100_000, 8):
+        monkeypatch.setattr(class_lm, "COMMON_WORDS", common)
+        model, lexicon = class_lm.learn(rows)
+        assert all(r["class"] < len(model.emissions) - 1 for r in lexicon.collect() if r["count"] >= class_lm.CLASSED_COUNT)
+        assert np.allclose((10**model.transitions).sum(1), 1)
+        scores.append([tuple(r)[1:] for r in class_lm.score(rows, model, lexicon).orderBy("doc_id").collect()])
+    assert np.allclose(*scores)
+
+
 def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     rows = [(i, "big" if i % 3 else "small") for i in range(3000)] + [(None, None), (5, "big")]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string"), {"big": 0.75, "small": 0.25}, block_rows=1)
