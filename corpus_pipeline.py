@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloudspend.llm import bpe, exact_dedup, mixing, ngram_join, toxicity
 from cloudspend.llm.frames import written
@@ -39,7 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document in place of its text."""
+    """The token ids of every document in place of its text, and its place in the mix.
+
+    Files and rows are read in any order, so ``mix_position`` names the file and
+    the row where the mixed document stood; sorted by it, the mix is restored.
+    """
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = docs.withColumn("mix_position", place)
     ranks = bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
     return bpe.encode(docs, ranks).drop("text")
 

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cloudspend.llm import bpe, class_lm, language_id, mixing, toxicity, url_filter, vector_graph
 from cloudspend.llm.queries import RANK_FILE, URL_RULES
 from tests.llm.rows import SCHEMA, documents
@@ -113,6 +114,13 @@ def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     assert np.abs(small - 0.25 * np.arange(1, 2001)).max() < 1
 
 
+def test_encoded_documents_keep_their_place_in_the_mix(spark, tmp_path):
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    coded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").repartition(7)
+    assert [r["doc_id"] for r in coded.orderBy("mix_position").collect()] == list(range(400))
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     random_ = np.random.default_rng(1)
     x = random_.normal(size=(1500, 16)) * random_.uniform(0.5, 2, (1500, 1))
