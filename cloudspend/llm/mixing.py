@@ -1,18 +1,19 @@
 """Interleaving of sources by target weights, without dropping a row.
 
-Each source's rows are dealt into blocks in a stable random order. The k-th
-block of a source with weight w is released at slot (k-1)/w and due at slot k/w;
-filling each slot with the released block that is due first keeps every source
-within less than one block of its share at all times. Since whole weights repeat
-after one period, that order is computed for one period and applied to all rows
-in parallel. When a source runs out, the others go on in their proportions.
+Each source's rows are dealt into blocks in a stable random order. A block is
+released when its source's exact share has reached the blocks before it, and due
+when the share covers it too; filling each slot with the released block that is
+due first keeps every source within one block of its share at all times, however
+long the mix is. When a source runs out, the others go on in their proportions.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,81 +25,64 @@ from cloudspend.llm.frames import blocks_of
 #: Rows of one source that stand together in the mix.
 BLOCK_ROWS = 32
 
-#: Slots after which the order repeats; weights are rounded to multiples of one slot.
-PERIOD = 1_000
-
-#: Sources that can be mixed; the plan of each phase holds a period for them.
-MAX_SOURCES = 500
-
 #: Rows that are numbered together in one task.
 NUMBERED_ROWS = 20_000
 
+#: Slots that are handed on at once.
+SLOTS_AT_ONCE = 100_000
 
-@dataclass
-class Phase:
-    """A stretch of the mix in which the same sources take part."""
-
-    first_slot: int
-    first_block: np.ndarray  # by source
-    slots: list[np.ndarray]  # by source: its slots within a period
+#: Slots by which a computed time may miss a whole number.
+ROUNDING = 1e-6
 
 
-def shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Whole slots per period for each weight; positive weights get one at least."""
-    exact = weights / weights.sum() * period
-    whole = np.where(weights > 0, np.maximum(1, np.floor(exact)), 0).astype(np.int64)
-    order = np.argsort(-(exact - whole), kind="stable")
-    order = order[weights[order] > 0]
-    for i in range(max(0, period - int(whole.sum()))):
-        whole[order[i % len(order)]] += 1
-    while whole.sum() > period:
-        whole[whole.argmax()] -= 1
-    return whole
+def in_turn(blocks: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Source and block number for each slot; all weights are positive."""
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    running = weights[order][::-1].cumsum()[::-1].tolist()  # weight of the sources that last until each end
+    times = [0.0, *ends[order].tolist()]
+    filled = [0.0, *np.cumsum(np.diff(times) * running).tolist()]
 
+    def reached(source: int, block: int) -> float:
+        """Slots that are filled when the source's share comes to so many blocks."""
+        time = block / share[source]
+        i = min(bisect_right(times, time), len(running)) - 1
+        return filled[i] + (time - times[i]) * running[i]
 
-def one_period(slots_of: np.ndarray, period: int) -> list[np.ndarray]:
-    """Slots of each source: of the blocks released so far, the one due first goes next."""
-    taken: list[list[int]] = [[] for _ in slots_of]
-    waiting = [(0, source) for source, n in enumerate(slots_of) if n]
-    heapq.heapify(waiting)
+    share, sizes, done = weights.tolist(), blocks.tolist(), [0] * len(blocks)
+    waiting = [(0, source) for source in range(len(blocks))]
     due: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    for slot in range(int(blocks.sum())):
+        while waiting and (waiting[0][0] <= slot or not due):
             source = heapq.heappop(waiting)[1]
-            heapq.heappush(due, (-(-(len(taken[source]) + 1) * period // int(slots_of[source])), source))
+            heapq.heappush(due, (math.ceil(reached(source, done[source] + 1) - ROUNDING), source))
         source = heapq.heappop(due)[1]
-        taken[source].append(slot)
-        if len(taken[source]) < slots_of[source]:
-            heapq.heappush(waiting, (len(taken[source]) * period // int(slots_of[source]), source))
-    return [np.array(x, np.int64) for x in taken]
-
-
-def plan(blocks: np.ndarray, weights: np.ndarray, period: int = PERIOD) -> list[Phase]:
-    """Phases that place all ``blocks`` of each source; sources without a weight follow the others."""
-    period = max(period, 4 * len(blocks))
-    done, slot, phases = np.zeros(len(blocks), np.int64), 0, []
-    while (left := blocks - done).any():
-        active = np.where((left > 0) & (weights > 0), weights, 0.0)
-        if not active.any():
-            active = (left > 0).astype(np.float64)
-        each = shares(active, period)
-        turns = int(min(-(-left[i] // each[i]) for i in np.flatnonzero(each)))
-        phases.append(Phase(slot, done.copy(), one_period(each, period)))
-        done = np.minimum(blocks, done + turns * each)
-        slot += turns * period
-    return phases
-
-
-def slots(phases: list[Phase], source: int, blocks: np.ndarray, period: int) -> np.ndarray:
-    """Slots of the given blocks of one source."""
-    starts = np.array([p.first_block[source] for p in phases])
-    at = np.searchsorted(starts, blocks, side="right") - 1
-    out = np.empty(len(blocks), np.int64)
-    for i in np.unique(at):
-        own, rows = phases[i].slots[source], at == i
-        turn, place = np.divmod(blocks[rows] - starts[i], len(own))
-        out[rows] = phases[i].first_slot + turn * period + own[place]
-    return out
+        yield source, done[source]
+        done[source] += 1
+        if done[source] < sizes[source]:
+            heapq.heappush(waiting, (math.floor(reached(source, done[source]) + ROUNDING), source))
+
+
+def plan(sources: DataFrame, weights: Mapping[str, float] | None, block_rows: int) -> DataFrame:
+    """The ``slot`` of every ``block`` of each ``source``, given the sources' row counts.
+
+    One task makes the order, as each slot depends on those before it; it holds
+    the sources, but not their blocks.
+    """
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"source": [], "count": []}), *batches]).sort_values("source")
+        names, rows = found["source"].to_numpy(object), found["count"].to_numpy(np.int64)
+        target = np.sqrt(rows) if weights is None else np.array([float(weights.get(n[1:], 0)) if n else 0.0 for n in names])
+        slot = 0
+        for group, share in ((np.flatnonzero(target > 0), target), (np.flatnonzero(~(target > 0)), np.ones(len(rows)))):
+            turns = in_turn(-(-rows[group] // block_rows), share[group])
+            while part := list(islice(turns, SLOTS_AT_ONCE)):
+                own, block = np.array(part, np.int64).T
+                yield pd.DataFrame({"source": names[group[own]], "block": block, "slot": np.arange(slot, slot + len(part))})
+                slot += len(part)
+
+    return sources.repartition(1).mapInPandas(placed, "source string, block long, slot long")
 
 
 def mix(
@@ -113,29 +97,9 @@ def mix(
     ones. A null source counts as one source of its own, and rows with null or
     repeated ids are kept. An empty table stays empty.
     """
-    spark = docs.sparkSession
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    counted = docs.groupBy(source.alias("source")).count().orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(counted) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: give the rows a coarser source column")
-    names, rows = [r["source"] for r in counted], np.array([r["count"] for r in counted], np.int64)
-    target = np.sqrt(rows) if weights is None else np.array([float(weights.get(n[1:], 0)) if n else 0.0 for n in names])
-    period = max(PERIOD, 4 * len(names))
-    phases = plan(-(-rows // block_rows), target, period) if names else []
-    shared = spark.sparkContext.broadcast((names, phases))
-
-    @F.pandas_udf("long")
-    def position(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        order, plans = shared.value
-        index = {name: i for i, name in enumerate(order)}
-        for sources, numbers in batches:
-            out = np.empty(len(numbers), np.int64)
-            for name, group in numbers.groupby(sources.to_numpy()).indices.items():
-                block, place = np.divmod(numbers.to_numpy()[group], block_rows)
-                out[group] = slots(plans, index[name], block, period) * block_rows + place
-            yield pd.Series(out)
-
-    parts = blocks_of(int(rows.sum()), NUMBERED_ROWS)
+    slots = plan(docs.groupBy(source.alias("source")).count(), weights, block_rows)
+    parts = blocks_of(docs.count(), NUMBERED_ROWS)
     random = F.xxhash64(F.col(id_col), F.lit("mix"))
     dealt = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), source.alias("source"),
@@ -148,7 +112,9 @@ def mix(
     )
     within = F.row_number().over(Window.partitionBy("source", "part").orderBy("random")) - 1
     numbered = dealt.withColumn("within", within).join(before, ["source", "part"])
-    placed = numbered.select("row", position("source", F.col("before") + F.col("within")).alias("place"))
+    number = F.col("before") + F.col("within")
+    blocks = numbered.select("row", "source", F.floor(number / block_rows).alias("block"), (number % block_rows).alias("rest"))
+    placed = blocks.join(slots, ["source", "block"]).select("row", (F.col("slot") * block_rows + F.col("rest")).alias("place"))
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c != position_col]
     return placed.select(*kept, F.col("place").alias(position_col))
 

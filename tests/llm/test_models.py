@@ -114,6 +114,17 @@ def test_mix_keeps_every_row_and_stays_within_a_block(spark):
     assert np.abs(small - 0.25 * np.arange(1, 2001)).max() < 1
 
 
+@pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 7, "b": 2**0.5, "c": 0.01}])
+def test_shares_do_not_drift_in_a_long_mix(spark, weights):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, "abc")), (F.col("id") % 3 + 1).cast("int")).alias("source"))
+    order = np.array([r["source"] for r in mixing.mix(rows, weights, block_rows=1).orderBy("mix_position").collect()])
+    assert len(order) == 30_000
+    together = min(np.flatnonzero(order == s)[-1] for s in "abc")  # until the first source runs out
+    for source, weight in weights.items():
+        exact = weight / sum(weights.values()) * np.arange(1, together + 1)
+        assert np.abs(np.cumsum(order[:together] == source) - exact).max() <= 1 + 1e-5
+
+
 def test_encoded_documents_keep_their_place_in_the_mix(spark, tmp_path):
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
     rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
