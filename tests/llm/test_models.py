@@ -125,6 +125,11 @@ def test_shares_do_not_drift_in_a_long_mix(spark, weights):
         assert np.abs(np.cumsum(order[:together] == source) - exact).max() <= 1 + 1e-5
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    rows = spark.range(2_000).select(F.col("id").alias("doc_id"), (F.col("id") % 700).cast("string").alias("source"))
+    assert mixing.mix(rows).select("mix_position").distinct().count() == 2_000
+
+
 def test_encoded_documents_keep_their_place_in_the_mix(spark, tmp_path):
     rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
     rows.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
