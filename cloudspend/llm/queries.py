@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, ngram_join, repeated_spans, toxicity, url_filter, vector_graph
+from cloudspend.llm import bpe, class_lm, exact_dedup, language_id, mixing, ngram_join, ranked_search, repeated_spans, toxicity, url_filter, vector_graph
 from cloudspend.llm.frames import fold
 from cloudspend.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the long strings that occur more than once."""
     cleaned = repeated_spans.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see which items the corpus holds."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
