@@ -17,7 +17,7 @@ results do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.money import CENTS, money, money_sum, ratio, to_cents
@@ -53,6 +53,11 @@ def baseline_window(lookback_rows: int = LOOKBACK_ROWS) -> Window:
     )
 
 
+def exceeds(e: Column, v: Column, n: Column, k4: int) -> Column:
+    """Whether a cost lies more than k deviations above its baseline mean; ``k4`` is 4 k^2."""
+    return (e > 0) & (e * e * (n - 1).cast(CENTS) * 4 > v * n.cast(CENTS) * k4)
+
+
 def score_daily_costs(daily: DataFrame, lookback_rows: int = LOOKBACK_ROWS) -> DataFrame:
     """Score every row of a daily series table (billing_date, service, project, daily_cost).
 
@@ -82,8 +87,7 @@ def score_daily_costs(daily: DataFrame, lookback_rows: int = LOOKBACK_ROWS) -> D
 
     severity = F.lit("NORMAL")
     for label, k4 in reversed(SEVERITY_LEVELS):
-        exceeded = (e > 0) & (e * e * (n - 1).cast(CENTS) * 4 > v * n.cast(CENTS) * k4)
-        severity = F.when(exceeded, label).otherwise(severity)
+        severity = F.when(exceeds(e, v, n, k4), label).otherwise(severity)
     severity = F.when(c.isNotNull() & (n > 1), severity).otherwise("NORMAL")
 
     return deviations.select(

@@ -5,7 +5,7 @@ Budgets have no period: all loaded spend counts against them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.money import exact_sum, money, ratio, to_cents
@@ -113,3 +113,20 @@ def duplicate_budget_projects(budgets: DataFrame) -> DataFrame:
 def budget_tracking_by_table(usage: DataFrame, budgets: DataFrame, default: int = DEFAULT_BUDGET) -> DataFrame:
     """Like :func:`mart_budget_tracking` with budgets from a table (one row per project)."""
     return with_budget_status(attach_budget_table(project_spend(usage), budgets, default))
+
+
+def budget_alerts(usage: DataFrame, budgets: DataFrame) -> DataFrame:
+    """The days on which a project's budget status changed as its spend added up.
+
+    Spend without a date counts after all dates. Spend is summed per project and
+    day first, so only these sums are ordered.
+    """
+    days = usage.where(F.col("project").isNotNull()).groupBy("project", "billing_date").agg(exact_sum("total_cost").alias("_sum"))
+    upto = Window.partitionBy("project").orderBy(F.col("billing_date").asc_nulls_last())
+    spend = days.select("project", "billing_date", money(F.sum("_sum").over(upto)).alias("total_cost"))
+    listed = budgets.select("project", F.col("budget_amount").cast("bigint").alias("_budget"))
+    amount = F.coalesce("_budget", F.lit(DEFAULT_BUDGET).cast("bigint"))
+    status = spend.join(listed, "project", "left").select("project", "billing_date", "total_cost", amount.alias("budget_amount"))
+    status = status.withColumn("budget_status", budget_status(F.col("total_cost"), F.col("budget_amount")))
+    before = F.lag("budget_status", 1, "OK").over(upto).alias("previous_status")
+    return status.select("project", "billing_date", before, "budget_status", "total_cost", "budget_amount").where("budget_status <> previous_status")

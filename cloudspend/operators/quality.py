@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloudspend.functions.dates import parse_date
 from cloudspend.functions.formatting import count_text
 from cloudspend.schema import ALLOWED_CURRENCIES, ALLOWED_ENVIRONMENTS, BILLING_COLUMNS, BUDGET_STATUSES
 from cloudspend.sources.landing import as_number
@@ -246,3 +247,46 @@ def model_accepted_values_tests(built: dict[str, DataFrame]) -> DataFrame:
         )
     out = parts[0].unionByName(parts[1])
     return out.select("model", "column_name", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed"))
+
+
+def model_checks(built: dict[str, DataFrame]) -> DataFrame:
+    """(model, row_count, test, column_name, failures, passed): all 35 model tests and the size of every model.
+
+    The results equal those of :func:`model_not_null_tests` and
+    :func:`model_accepted_values_tests`, but each model is read only once.
+    """
+    parts = []
+    for model, not_null in NOT_NULL_TESTS.items():
+        accepted = {c: values for (name, c), values in ACCEPTED_VALUES_TESTS.items() if name == model}
+        off = lambda c: F.when(~F.col(c).isin(accepted[c]), F.col(c))
+        counts = built[model].agg(
+            F.count(F.lit(1)).alias("row_count"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null],
+            *[F.size(F.collect_set(off(c))).cast("bigint").alias(f"off_{c}") for c in accepted],
+        )
+        tests = [("not null", c, f"null_{c}") for c in not_null] + [("accepted values", c, f"off_{c}") for c in accepted]
+        results = [
+            F.struct(F.lit(test).alias("test"), F.lit(c).alias("column_name"), F.col(n).alias("failures"), (F.col(n) == 0).alias("passed"))
+            for test, c, n in tests
+        ]
+        parts.append(counts.select(F.lit(model).alias("model"), "row_count", F.inline(F.array(*results))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def offending_columns(lines: DataFrame) -> DataFrame:
+    """Billing lines with ``failed_columns``: the columns that would fail a model test, in table order.
+
+    These are missing names, dates that are no dates, environments outside the
+    accepted ones, and costs that are missing or no finite number.
+    """
+    missing = {c: F.col(c).isNull() for c in ("provider", "service", "project", "team", "environment", "resource_id", "usage_unit")}
+    offends = missing | {
+        "billing_date": parse_date("billing_date").isNull(),
+        "environment": F.col("environment").isNull() | ~F.col("environment").isin(ALLOWED_ENVIRONMENTS),
+        "total_cost": F.col("total_cost").isNull() | F.isnan("total_cost") | (F.abs("total_cost") == float("inf")),
+    }
+    found = F.array(*[F.when(offends[c], F.lit(c)) for c in BILLING_COLUMNS if c in offends])
+    return lines.withColumn("failed_columns", F.array_compact(found))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import month_text
-from cloudspend.functions.money import exact_sum, money, money_sum, money_sum_or_zero, percent_of, to_cents
+from cloudspend.functions.money import CENTS, exact_sum, floor_div, money, money_sum, money_sum_or_zero, percent_of, to_cents
 from cloudspend.functions.ordering import asc, desc, top_k_per_group
 
 
@@ -94,3 +94,32 @@ def top_resources_by_project(lines: DataFrame, k: int = 10) -> DataFrame:
     )
     ranked = top_k_per_group(per_resource, ["project"], [desc("total_cost"), asc("resource_id")], k)
     return ranked.select("project", "rank", "resource_id", "total_cost", "line_count")
+
+
+def untagged_cost_allocation(usage: DataFrame) -> DataFrame:
+    """Monthly cost per project and cost center, with untagged cost shared out in proportion to tagged cost.
+
+    Shares are whole cents: each is cut toward zero, and the cents left over go to
+    those that were cut most, so a project's month adds up to what it was before.
+    """
+    keys = ["billing_month", "project"]
+    spend = usage.withColumn("billing_month", month_text("billing_date")).groupBy(*keys, "tag_cost_center").agg(exact_sum("total_cost").alias("total"))
+    cents = spend.select(*keys, "tag_cost_center", F.coalesce(to_cents("total"), F.lit(0)).cast(CENTS).alias("direct"))
+    untagged = F.col("tag_cost_center").isNull()
+    taking = ~untagged & (F.col("direct") > 0)
+    month = Window.partitionBy(*keys)
+    whole = lambda c: F.coalesce(F.sum(c).over(month), F.lit(0)).cast(CENTS)
+    shares = cents.select("*", taking.alias("taking"), whole(F.when(untagged, F.col("direct"))).alias("pool"), whole(F.when(taking, F.col("direct"))).alias("tagged"))
+    part = F.when(F.col("taking"), F.abs("pool") * F.col("direct")).cast(CENTS)
+    shares = shares.withColumn("share", floor_div(part, F.col("tagged"))).withColumn("cut", part - F.col("share") * F.col("tagged"))
+    left_over = F.abs("pool") - whole(F.col("share"))
+    most_cut = Window.partitionBy(*keys, "taking").orderBy(F.desc("cut"), asc("tag_cost_center"))
+    extra = (F.row_number().over(most_cut) <= left_over).cast("int")
+    taken = F.signum("pool").cast("int") * (F.col("share") + extra)
+    given = F.when(untagged & (F.col("tagged") > 0), -F.col("pool")).otherwise(0)
+    allocated = F.when(F.col("taking"), taken).otherwise(given).cast(CENTS)
+    dollars = lambda c: (c / 100).cast("double")
+    return shares.withColumn("allocated", allocated).select(
+        *keys, "tag_cost_center", dollars(F.col("direct")).alias("direct_cost"), dollars(F.col("allocated")).alias("allocated_cost"),
+        dollars(F.col("direct") + F.col("allocated")).alias("charged_cost"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cloudspend.operators import estimates, reviews, spend
+from cloudspend.operators import budgets, detector, estimates, reviews, spend
 from cloudspend.plans.context import BillingData
 
 
@@ -63,3 +63,27 @@ def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resources producing an outsized share of billing lines."""
     return estimates.approx_top_resources(BillingData(spark, data_dir).lines)
+
+
+def untagged_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly chargeback with each project's untagged spend shared out over its cost centers."""
+    return spend.untagged_cost_allocation(BillingData(spark, data_dir).usage)
+
+
+def budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a project's budget came at risk, was exceeded or recovered."""
+    data = BillingData(spark, data_dir)
+    return budgets.budget_alerts(data.usage, data.table("project_budgets"))
+
+
+def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged anomaly broken down by resource, against the resource's baseline."""
+    data = BillingData(spark, data_dir, shared=True)
+    return detector.anomaly_drivers(data.usage, data.daily)
+
+
+def anomaly_detector_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nine settings of the anomaly detector compare with analysts' verdicts."""
+    data = BillingData(spark, data_dir)
+    verdicts = detector.latest_verdicts(data.table("anomaly_reviews"), data.table("routine_reviews"))
+    return detector.detector_tuning(data.daily, verdicts)

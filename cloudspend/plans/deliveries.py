@@ -27,6 +27,11 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicate_line_report(data.lines, data.table("load_batches"))
 
 
+def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each billing month's spend was revised as late lines and restated costs arrived."""
+    return deliveries.month_close_revisions(BillingData(spark, data_dir).lines)
+
+
 def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery into the current table by line_id; the latest loaded_at wins."""
     both = delivery if current is None else current.unionByName(delivery)

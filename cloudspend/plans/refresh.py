@@ -1,4 +1,4 @@
-"""End-to-end jobs: build and test the models, publish the report, refresh.
+"""End-to-end jobs: build and test the models, publish the report, refresh the dashboard.
 
 Marts are written as parquet tables into a warehouse folder, replacing the
 previous version; staging models are exposed as temporary views over the
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from cloudspend.operators import anomalies, budgets, dashboard, explore, models, quality, report
 from cloudspend.plans.context import BillingData, run_folder
 from cloudspend.plans.dashboard import saved_cutoffs
-from cloudspend.plans.ingest import IngestPaths, ingest_files, loaded_lines
-from cloudspend.schema import LINE_COLUMNS
 
 STAGING_MODELS = ["stg_cloud_usage", "stg_projects", "stg_services"]
 MART_MODELS = ["fact_daily_cloud_cost", "mart_service_spend", "mart_budget_tracking", "mart_cost_anomalies"]
@@ -66,16 +64,9 @@ class BuiltModels:
     tables: dict[str, DataFrame]
     warehouse: str
 
-    def row_counts(self) -> DataFrame:
-        parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("model"), "row_count") for m, df in self.tables.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def tests(self) -> DataFrame:
-        """All 35 model tests: not-null failures and accepted-values failures."""
-        return quality.model_not_null_tests(self.tables).unionByName(quality.model_accepted_values_tests(self.tables))
+    def checks(self) -> DataFrame:
+        """Row count and test results of every model, from one pass over each (see ``quality.model_checks``)."""
+        return quality.model_checks(self.tables)
 
 
 def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) -> BuiltModels:
@@ -97,12 +88,11 @@ def build_model_tables(spark: SparkSession, lines: DataFrame, warehouse: str) ->
     return BuiltModels(tables, warehouse)
 
 
-def failed_tests(spark: SparkSession, built: BuiltModels) -> list[tuple[str, str, int]]:
-    """Run the model tests once, save their results next to the marts and return those that failed."""
+def run_tests(spark: SparkSession, built: BuiltModels) -> DataFrame:
+    """Run the model tests, save their results next to the marts and return them."""
     path = f"{built.warehouse}/_model_tests"
-    built.tests().write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).where(~F.col("passed")).collect()
-    return [(r["model"], r["column_name"], r["failures"]) for r in rows]
+    built.checks().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_and_test(spark: SparkSession, lines: DataFrame, warehouse: str, fail_on_test_failure: bool = True) -> BuiltModels:
@@ -113,22 +103,27 @@ def build_and_test(spark: SparkSession, lines: DataFrame, warehouse: str, fail_o
     downstream steps do not run on data that broke a test.
     """
     built = build_model_tables(spark, lines, warehouse)
-    failed = failed_tests(spark, built)
-    if failed and fail_on_test_failure:
-        raise ModelTestFailure(failed)
+    failed = run_tests(spark, built).where(~F.col("passed"))
+    if fail_on_test_failure and not failed.isEmpty():
+        raise ModelTestFailure([tuple(r) for r in failed.select("model", "column_name", "failures").collect()])
     return built
 
 
+def build_report(checks: DataFrame) -> DataFrame:
+    """(model, row_count, failed_tests) of a tested build; any failed test marks the build as failed."""
+    return checks.groupBy("model").agg(
+        F.first("row_count").alias("row_count"), F.count_if(~F.col("passed")).alias("failed_tests")
+    )
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test the models of a data folder; one row per model with its row count.
+    """Build and test the models of a data folder; one row per model with its row count and failed tests.
 
-    Test outcomes are kept in the warehouse's ``_model_tests`` table; this
-    entry point reports the build even when tests fail (see ``build_and_test``
-    for the failing mode).
+    Test results are kept in the warehouse's ``_model_tests`` table. Failing
+    tests are reported, not raised (see ``build_and_test`` for the failing mode).
     """
-    warehouse = run_folder(spark, "warehouse")
-    built = build_and_test(spark, BillingData(spark, data_dir).lines, warehouse, fail_on_test_failure=False)
-    return built.row_counts()
+    built = build_model_tables(spark, BillingData(spark, data_dir).lines, run_folder(spark, "warehouse"))
+    return build_report(run_tests(spark, built))
 
 
 def model_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +136,16 @@ def model_accepted_values_tests(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.model_accepted_values_tests(model_plans(BillingData(spark, data_dir).lines))
 
 
-def read_tables(spark: SparkSession, warehouse: str, raw_table: str, persist: bool = False) -> dict[str, DataFrame]:
-    """The raw table and the four written marts, for repeated querying.
+def read_tables(
+    spark: SparkSession, warehouse: str, raw_table: str | None = None, persist: bool = False
+) -> dict[str, DataFrame]:
+    """The four written marts and, if its path is given, the raw table, for repeated querying.
 
     With ``persist`` the marts (small aggregates) are kept in executor memory,
     spilling to disk; the wide raw table is never cached, so queries on it
     keep column pruning.
     """
-    tables = {"billing_lines": spark.read.parquet(raw_table)}
+    tables = {"billing_lines": spark.read.parquet(raw_table)} if raw_table else {}
     for name in MART_MODELS:
         mart = spark.read.parquet(f"{warehouse}/{name}")
         tables[name] = mart.persist() if persist else mart
@@ -208,52 +205,6 @@ def publish_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_report(spark, built.tables, f"{root}/report")
 
 
-def landed_as_lines(landed: DataFrame) -> DataFrame:
-    """Typed landing rows in the billing table's layout (text date, no line id)."""
-    return landed.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        *[F.date_format("billing_date", "yyyy-MM-dd").alias(c) if c == "billing_date" else F.col(c) for c in LINE_COLUMNS[1:-2]],
-        "batch_id",
-        "loaded_at",
-    )
-
-
-def daily_refresh(spark: SparkSession, data_dir: str, stop_on_test_failure: bool = True) -> DataFrame:
-    """The scheduled refresh: load passing landing files, rebuild and test the models, publish the report.
-
-    The new rows are read beside the billing table, which is not copied. Stops
-    at the first failing step and returns one row per step: (step, status, detail).
-    """
-    root = run_folder(spark, "refresh")
-    data = BillingData(spark, data_dir)
-    steps = []
-
-    paths = IngestPaths(f"{root}/ingest")
-    summary = ingest_files(spark, data.table("landing_rows"), data.table("load_batches"), paths).collect()
-    loaded_files = sum(1 for r in summary if r["passed"])
-    loaded_rows = sum(r["rows_loaded"] for r in summary)
-    steps.append(("load", "ok", f"{loaded_files} of {len(summary)} files loaded, {loaded_rows} rows"))
-
-    landed = loaded_lines(spark, paths)
-    lines = data.lines.select(*LINE_COLUMNS).unionByName(landed_as_lines(landed))
-
-    built = build_model_tables(spark, lines, f"{root}/warehouse")
-    steps.append(("build_models", "ok", f"{len(built.tables)} models built"))
-
-    failed = failed_tests(spark, built)
-    if failed:
-        steps.append(("test_models", "failed", f"{len(failed)} of 35 tests failed"))
-    else:
-        steps.append(("test_models", "ok", "35 tests passed"))
-
-    if failed and stop_on_test_failure:
-        steps.append(("publish_report", "skipped", "stopped after failing model tests"))
-    else:
-        published = publish_report(spark, built.tables, f"{root}/report").collect()
-        steps.append(("publish_report", "ok", f"{len(published)} results saved"))
-    return spark.createDataFrame(steps, "step string, status string, detail string")
-
-
 DASHBOARD_PANELS = [
     "filter_options",
     "filter_dimensions",

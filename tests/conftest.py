@@ -23,6 +23,7 @@ TABLES = [
     "dashboard_views",
     "project_budgets",
     "anomaly_reviews",
+    "routine_reviews",
 ]
 
 
