@@ -4,11 +4,10 @@ A saved view holds three lists; an empty list means no filter. A row passes a
 view when, for every filtered dimension, the row's value is in the list
 (exact match, so a NULL value passes only an empty list).
 
-Views are matched by an equi-join instead of testing every (view, row) pair:
-each row is expanded into its possible keys per dimension -- its own value
-and a wildcard -- and each view into the values of its lists, or the wildcard
-for an empty list. A row and a view share exactly one key when the row passes
-the view, so the hash join emits each passing (view, row) pair once.
+Views are matched by sets: every value of a dimension has the set of views
+that let it pass, and a row passes the views in all of its values' sets. The
+sets are joined by value, so a row is looked up once per dimension and only
+multiplied by the views that it passes.
 
 Panels that only need totals first reduce the fact to the filter grain --
 one row per (provider, environment, project), or per day as well -- and
@@ -31,49 +30,26 @@ PROVIDER_ONLY = {"provider": "providers"}
 PROJECT_ONLY = {"project": "projects"}
 
 
-def _key(wild: bool, value: Column) -> Column:
-    return F.struct(F.lit(wild).alias("w"), value.cast("string").alias("v"))
+def _unfiltered(views: DataFrame, list_col: str) -> Column:
+    """The views without a filter on a dimension, as one value for all rows."""
+    return views.where(F.size(list_col) == 0).agg(F.collect_list("view_id")).scalar()
 
 
-def _row_keys(value: Column) -> Column:
-    """Keys a row value can match: the wildcard, and the value itself unless NULL."""
-    wildcard = _key(True, F.lit(None))
-    return F.when(value.isNull(), F.array(wildcard)).otherwise(F.array(wildcard, _key(False, value)))
-
-
-def _view_keys(values: Column) -> Column:
-    """Keys of a view list: the wildcard for an empty list, else its distinct non-NULL values."""
-    listed = F.array_distinct(F.filter(values, lambda x: x.isNotNull()))
-    return F.when(F.size(values) == 0, F.array(_key(True, F.lit(None)))).otherwise(
-        F.transform(listed, lambda x: _key(False, x))
-    )
-
-
-def view_keys(views: DataFrame, dims: dict[str, str] = ALL_DIMENSIONS) -> DataFrame:
-    """One row per view and combination of its list keys."""
-    out = views.select("view_id", *dims.values())
-    for i, list_col in enumerate(dims.values()):
-        out = out.withColumn(f"_k{i}", F.explode(_view_keys(F.col(list_col))))
-    return out.select("view_id", *[F.col(f"_k{i}.w").alias(f"_w{i}") for i in range(len(dims))],
-                      *[F.col(f"_k{i}.v").alias(f"_v{i}") for i in range(len(dims))])
+def views_by_value(views: DataFrame, list_col: str) -> DataFrame:
+    """(value, _views): the views that let each listed value of a dimension pass; NULL passes none by being listed."""
+    listed = views.select("view_id", F.explode(list_col).alias("value")).where(F.col("value").isNotNull())
+    return listed.groupBy("value").agg(F.array_union(F.collect_set("view_id"), _unfiltered(views, list_col)).alias("_views"))
 
 
 def apply_views(rows: DataFrame, views: DataFrame, dims: dict[str, str] = ALL_DIMENSIONS) -> DataFrame:
     """Pairs (view_id, row) for every row passing every saved view; row columns unchanged."""
-    keyed = rows
-    for i, row_col in enumerate(dims):
-        keyed = keyed.withColumn(f"_k{i}", F.explode(_row_keys(F.col(row_col))))
-    keyed = keyed.select(
-        *rows.columns,
-        *[F.col(f"_k{i}.w").alias(f"_w{i}") for i in range(len(dims))],
-        *[F.col(f"_k{i}.v").alias(f"_v{i}") for i in range(len(dims))],
-    )
-    vk = (view_keys(views, dims))
-    cond = None
-    for i in range(len(dims)):
-        part = (keyed[f"_w{i}"] == vk[f"_w{i}"]) & keyed[f"_v{i}"].eqNullSafe(vk[f"_v{i}"])
-        cond = part if cond is None else cond & part
-    return keyed.join(vk, cond, "inner").select(vk["view_id"], *[keyed[c] for c in rows.columns])
+    passed, found = None, rows
+    for i, (row_col, list_col) in enumerate(dims.items()):
+        sets = views_by_value(views, list_col).toDF(f"_value{i}", f"_views{i}")
+        found = found.join(sets, found[row_col] == sets[f"_value{i}"], "left")
+        own = F.coalesce(f"_views{i}", _unfiltered(views, list_col))
+        passed = own if passed is None else F.array_intersect(passed, own)
+    return found.select(F.explode(passed).alias("view_id"), *[rows[c] for c in rows.columns])
 
 
 def filter_dimensions(views: DataFrame, fact: DataFrame) -> DataFrame:
@@ -121,15 +97,19 @@ def visible_anomalies(
     return projects.join(flagged, "project", "inner").select("view_id", *scores.columns)
 
 
-def filtered_kpis(views: DataFrame, fact: DataFrame, visible: DataFrame, combos: DataFrame | None = None) -> DataFrame:
-    """Per view: spend, records, billing days and number of visible anomalies (zeros when empty)."""
+def filtered_kpis(views: DataFrame, fact: DataFrame, scores: DataFrame, combos: DataFrame | None = None) -> DataFrame:
+    """Per view: spend, records, billing days and number of visible anomalies (zeros when empty).
+
+    Anomalies are counted per project before they meet the views.
+    """
     combos = view_combinations(views, fact) if combos is None else combos
     totals = combos.groupBy("view_id").agg(
         money(F.sum("_sum")).alias("total_spend"),
         F.sum("_records").cast("bigint").alias("total_records"),
         (F.datediff(F.max("_last"), F.min("_first")) + 1).cast("int").alias("billing_days"),
     )
-    counts = visible.groupBy("view_id").agg(F.count(F.lit(1)).alias("anomaly_count"))
+    flagged = scores.where(F.col("is_anomaly")).groupBy("project").agg(F.count(F.lit(1)).alias("_flagged"))
+    counts = visible_projects(combos).join(flagged, "project").groupBy("view_id").agg(F.sum("_flagged").alias("anomaly_count"))
     return (
         views.select("view_id")
         .join(totals, "view_id", "left")
@@ -144,9 +124,10 @@ def filtered_kpis(views: DataFrame, fact: DataFrame, visible: DataFrame, combos:
     )
 
 
-def billing_window(views: DataFrame, fact: DataFrame) -> DataFrame:
+def billing_window(views: DataFrame, fact: DataFrame, combos: DataFrame | None = None) -> DataFrame:
     """Per view: inclusive day span of the passing rows and its two labels."""
-    span = view_combinations(views, fact).groupBy("view_id").agg(
+    combos = view_combinations(views, fact) if combos is None else combos
+    span = combos.groupBy("view_id").agg(
         F.min("_first").alias("_d1"), F.max("_last").alias("_d2")
     )
     days = (F.datediff("_d2", "_d1") + 1).cast("int")
@@ -171,11 +152,11 @@ def daily_spend_trend(views: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def spend_by_project(views: DataFrame, fact: DataFrame) -> DataFrame:
+def spend_by_project(views: DataFrame, fact: DataFrame, combos: DataFrame | None = None) -> DataFrame:
     """Per view and non-NULL project: spend of the passing rows."""
+    combos = view_combinations(views, fact) if combos is None else combos
     return (
-        view_combinations(views, fact)
-        .where(F.col("project").isNotNull())
+        combos.where(F.col("project").isNotNull())
         .groupBy("view_id", "project")
         .agg(F.coalesce(money(F.sum("_sum")), F.lit(0.0)).alias("total_cost"))
     )
@@ -207,9 +188,15 @@ TOP_VISIBLE_COLUMNS = [
 ]
 
 
-def filtered_top_anomalies(visible: DataFrame, k: int = 25) -> DataFrame:
-    """Per view, the ``k`` visible anomalies furthest above their baseline."""
-    ranked = top_k_per_group(visible, ["view_id"], anomaly_order(), k)
+def filtered_top_anomalies(
+    views: DataFrame, fact: DataFrame, scores: DataFrame, combos: DataFrame | None = None, k: int = 25
+) -> DataFrame:
+    """Per view, the ``k`` visible anomalies furthest above their baseline.
+
+    They are among the ``k`` first of each project, so only those meet the views.
+    """
+    first = top_k_per_group(scores.where(F.col("is_anomaly")), ["project"], anomaly_order(), k).drop("rank")
+    ranked = top_k_per_group(visible_anomalies(views, fact, first, combos), ["view_id"], anomaly_order(), k)
     return ranked.select("view_id", "rank", *TOP_VISIBLE_COLUMNS)
 
 

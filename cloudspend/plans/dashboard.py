@@ -55,7 +55,7 @@ def visible_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: spend, records, billing days and visible anomaly count."""
     d = DashboardData(spark, data_dir, shared=True)
-    return dashboard.filtered_kpis(d.views, d.fact, d.visible, d.combos)
+    return dashboard.filtered_kpis(d.views, d.fact, d.scores, d.combos)
 
 
 def billing_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def budget_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view: the 25 visible anomalies furthest above baseline."""
-    return dashboard.filtered_top_anomalies(DashboardData(spark, data_dir, shared=True).visible)
+    d = DashboardData(spark, data_dir, shared=True)
+    return dashboard.filtered_top_anomalies(d.views, d.fact, d.scores, d.combos)
 
 
 def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def recent_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_cutoffs(spark: SparkSession, usage: DataFrame, k: int = 100) -> DataFrame:
-    """Recent-line cutoffs per filter combination, written once and broadcast when small."""
+    """Recent-line cutoffs per filter combination, written once for all uses."""
     path = f"{run_folder(spark, 'recent-cutoffs')}/cutoffs"
     dashboard.recent_cutoffs(usage, k).write.mode("overwrite").parquet(path)
-    return (spark.read.parquet(path))
+    return spark.read.parquet(path)

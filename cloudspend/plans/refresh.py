@@ -237,16 +237,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.parquet(f"{root}/panels/{name}")
 
     passing = save("filter_dimensions", dashboard.filter_dimensions(views, fact))
-    visible = save("visible_anomalies", dashboard.visible_anomalies(views, fact, scores))
+    combos = save("_combinations", dashboard.view_combinations(views, fact))
+    visible = save("visible_anomalies", dashboard.visible_anomalies(views, fact, scores, combos))
     panels = {
         "filter_options": explore.filter_options(fact),
-        "filtered_kpis": dashboard.filtered_kpis(views, fact, visible),
-        "billing_window": dashboard.billing_window(views, fact),
+        "filtered_kpis": dashboard.filtered_kpis(views, fact, scores, combos),
+        "billing_window": dashboard.billing_window(views, fact, combos),
         "daily_spend_trend": dashboard.daily_spend_trend(views, fact),
-        "spend_by_project": dashboard.spend_by_project(views, fact),
+        "spend_by_project": dashboard.spend_by_project(views, fact, combos),
         "filtered_top_services": dashboard.filtered_top_services(views, built.tables["mart_service_spend"]),
         "budget_ranking": dashboard.budget_ranking(views, built.tables["mart_budget_tracking"]),
-        "filtered_top_anomalies": dashboard.filtered_top_anomalies(visible),
+        "filtered_top_anomalies": dashboard.filtered_top_anomalies(views, fact, scores, combos),
         "recent_records": dashboard.recent_records(
             views, built.tables["stg_cloud_usage"], cutoffs=saved_cutoffs(spark, built.tables["stg_cloud_usage"])
         ),
