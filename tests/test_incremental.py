@@ -92,3 +92,20 @@ def test_alert_log_replays_to_final_alerts(spark, tmp_path):
             current[key] = tuple(r[c] for c in ["daily_cost", "avg_previous_14_days", "anomaly_severity"])
     final = {(r.billing_date, r.service, r.project): (r.daily_cost, r.avg_previous_14_days, r.anomaly_severity) for r in store.scores().where("is_anomaly").collect()}
     assert current == final
+
+
+def test_small_delivery_leaves_other_buckets_alone(spark, tmp_path):
+    lines, _ = _tables(spark, "odd")
+    store = DailySpendStore(spark, str(tmp_path / "store"), buckets=8)
+    first = lines.where("batch_id % 2 = 0")
+    assert store.add(daily_deltas(stg_cloud_usage(first)), 1)
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}
+    one = lines.where("batch_id % 2 = 1 and service = 'EC2' and project = 'web-app'")
+    assert store.add(daily_deltas(stg_cloud_usage(one)), 2)
+    written = {str(f.parent.relative_to(tmp_path / "store")) for f in (tmp_path / "store").rglob("*.parquet") if f not in before}
+    assert len([folder for folder in written if folder.startswith("daily")]) == 1
+    assert len([folder for folder in written if folder.startswith("scores")]) == 1
+    assert all(f.stat().st_mtime_ns == changed for f, changed in before.items())
+    both = stg_cloud_usage(first.unionByName(one))
+    assert _rows(store.scores()) == _rows(mart_cost_anomalies(both))
+    assert _rows(store.scores(1)) == _rows(mart_cost_anomalies(stg_cloud_usage(first)))
