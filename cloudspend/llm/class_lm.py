@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloudspend.llm.frames import written
@@ -45,7 +45,7 @@ END = "end of text"
 OPEN = 255
 
 
-def words(text: bytes | None) -> list[bytes]:
+def words_of(text: bytes | None) -> list[bytes]:
     """Tokens of a text: A-Z in lower case, split at ASCII white space, without the end."""
     return text.lower().split() if text else []
 
@@ -57,7 +57,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         held: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                held.update(words(text.as_py()))
+                held.update(words_of(text.as_py()))
                 held[END.encode()] += 1
                 if len(held) > HELD_WORDS:
                     yield _counts(held)
@@ -85,7 +85,7 @@ def count_pairs(texts: DataFrame, classed: list[str]) -> np.ndarray:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = index.value
         for batch in batches:
-            codes = np.concatenate([_pair_codes(known, size, words(text)) for text in batch["text"]] or [np.empty(0, int)])
+            codes = np.concatenate([_pair_codes(known, size, words_of(text)) for text in batch["text"]] or [np.empty(0, int)])
             pairs, n = np.unique(codes, return_counts=True)
             yield pd.DataFrame({"pair": pairs.astype(np.int32), "count": n})
 
@@ -129,7 +129,7 @@ def place_words(texts: DataFrame, known: dict[bytes, int], table: np.ndarray) ->
         held: defaultdict[bytes, array] = defaultdict(lambda: array("H"))
         for batch in batches:
             for text in batch["text"]:
-                tokens = words(text.as_py())
+                tokens = words_of(text.as_py())
                 codes = np.array([0, *[shared.value.get(w, rare) for w in tokens], 0], np.int64)
                 others = np.flatnonzero(codes[1:-1] == rare)
                 sides = codes[others] * classes + codes[others + 2]
@@ -209,23 +209,33 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     return member
 
 
+@dataclass
+class Words:
+    """Counts and classes of the training words; class 0 is the end and the last class all rare words."""
+
+    lexicon: DataFrame  # word, count, class
+    places: dict[bytes, int]  # of the most common words, in the next two
+    kinds: np.ndarray
+    counts: np.ndarray
+    classes: int
+    train_tokens: int
+    distinct: int
+
+
 @dataclass
 class ClassModel:
-    """Logs (base 10) of the model; class 0 is the end and the last class all rare words."""
+    """Logs (base 10) of the model."""
 
+    words: Words
     transitions: np.ndarray
-    common: dict[bytes, tuple[int, int]]  # word -> class and count
     emissions: np.ndarray  # log of each class's total, the rare one smoothed
-    train_tokens: int
-    distinct: int
 
 
-def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all rows of ``text``, and the count and class of every word."""
+def learn_words(texts: DataFrame) -> Words:
+    """The count and class of every word in all rows of ``text``."""
     spark = texts.sparkSession
     counts = written(count_words(texts), "word-counts")
     size = counts.agg(F.sum("count"), F.count(F.lit(1))).first()
-    total, distinct = int(size[0] or 0), int(size[1])
     top = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(CLASSED_WORDS).toArrow()
     classed = top["word"].to_pylist()
     pairs = count_pairs(texts, classed)
@@ -238,61 +248,73 @@ def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     lexicon = written(placed.union(spark.createDataFrame(first, placed.schema)), "word-classes")
 
     top = lexicon.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
-    common = dict(zip((w.encode() for w in top["word"].to_pylist()), zip(top["class"].to_pylist(), top["count"].to_pylist(), strict=True), strict=True))
-    common[END.encode()] = (0, first[0][1])
-    table = count_classes(coded(texts.select(F.monotonically_increasing_id().alias("row"), "text"), common, lexicon, classes), classes)
+    places = {word.encode(): i + 1 for i, word in enumerate(top["word"].to_pylist())}
+    kinds, times = np.append([0], top["class"].to_numpy()), np.append([first[0][1]], top["count"].to_numpy())
+    return Words(lexicon, places, kinds.astype(np.int64), times.astype(np.int64), classes, int(size[0] or 0), int(size[1]))
+
+
+def learn_order(texts: DataFrame, words: Words) -> ClassModel:
+    """The model of ``words`` whose classes follow each other as in the :func:`coded` training texts."""
+    table = count_classes(texts, words.classes)
     totals = table.sum(0)
-    rare_words = lexicon.where(F.col("class") == classes - 1).count()
+    rare_words = words.lexicon.where(F.col("class") == words.classes - 1).count()
     emissions = np.log10(np.maximum(totals, 1))
     emissions[-1] = np.log10(totals[-1] + 0.5 * (rare_words + 1))
-    return ClassModel(_transitions(table), common, emissions, total, distinct), lexicon
+    return ClassModel(words, _transitions(table), emissions)
 
 
-def coded(rows: DataFrame, common: dict[bytes, tuple[int, int]], lexicon: DataFrame, classes: int) -> DataFrame:
-    """The class of every token of each ``row``'s ``text``, with the counts of its words.
+def learn(texts: DataFrame) -> ClassModel:
+    """The model of all rows of ``text``."""
+    words = learn_words(texts)
+    return learn_order(coded(texts.select("text"), words), words)
+
+
+def coded(rows: DataFrame, words: Words) -> DataFrame:
+    """``rows`` with the class of every token of their ``text`` in its place, and with the counts of its words.
 
     ``codes`` has a byte for each token and the end, :data:`OPEN` where the class
     is the next one of ``joined``. ``logs`` sums the logs of smoothed counts and
     ``shares`` those of the counts that the class model divides by class totals.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(common)  # at most COMMON_WORDS words
-    rare = classes - 1
-
-    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # At most COMMON_WORDS words; the last entries stand for a word that isn't among them.
+    kinds, counts = np.append(words.kinds, OPEN), np.append(words.counts, 0)
+    logs, rare = np.log10(counts + 0.5), words.classes - 1
+    shares = np.where(kinds == rare, logs, np.log10(np.maximum(counts, 1)))
+    logs[-1] = shares[-1] = 0
+    shared = rows.sparkSession.sparkContext.broadcast((words.places, kinds.astype(np.uint8), counts > 0, logs, shares))
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("text", F.col("text").cast("binary"))
+    kept = [name for name in rows.columns if name != "text"]
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, kinds, known, logs, shares = shared.value
         for batch in batches:
-            yield pd.DataFrame(
-                [(row, *_look_up(shared.value, rare, words(text))) for row, text in zip(batch["row"], batch["text"], strict=True)],
-                columns=["row", "codes", "n_known", "logs", "shares", "others"],
-            )
-
-    schema = "row long, codes binary, n_known long, logs double, shares double, others array<string>"
-    parts = written(rows.select("row", F.col("text").cast("binary").alias("text")).mapInPandas(looked_up, schema), "text-classes")
+            found = []
+            for text in batch["text"]:
+                tokens = words_of(text.as_py())
+                own = np.array([places.get(w, -1) for w in tokens] + [0], np.int64)
+                others = [tokens[i].decode() for i in np.flatnonzero(own < 0).tolist()]
+                found.append((kinds[own].tobytes(), int(known[own].sum()), float(logs[own].sum()), float(shares[own].sum()), others))
+            types = [pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())]
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch[name] for name in kept] + columns, [*kept, "codes", "n_known", "logs", "shares", "others"])
+
+    types = ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in kept)
+    parts = rows.mapInArrow(looked_up, f"{types}, codes binary, n_known long, logs double, shares double, others array<string>")
+    parts = written(parts, "text-classes")
     others = parts.select("row", F.posexplode("others").alias("place", "word"))
     count, kind = F.coalesce("count", F.lit(0)), F.coalesce("class", F.lit(rare))
-    found = others.join(lexicon, "word", "left").groupBy("row").agg(
+    found = others.join(words.lexicon, "word", "left").groupBy("row").agg(
         F.sum((count > 0).cast("long")).alias("known"),
         F.sum(F.log10(count + 0.5)).alias("more_logs"),
         F.sum(F.log10(F.when(kind == rare, count + 0.5).otherwise(count))).alias("more_shares"),
-        F.sort_array(F.collect_list(F.struct("place", kind.alias("class"))))["class"].alias("joined"),
+        F.transform(F.sort_array(F.collect_list(F.struct("place", kind.alias("class"))))["class"], lambda c: c.cast("tinyint")).alias("joined"),
     )
     more = lambda name, extra: (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
     return parts.join(found, "row", "left").select(
-        "row", "codes", "joined", more("n_known", "known"), more("logs", "more_logs"), more("shares", "more_shares"),
+        *[name for name in kept if name != "row"], "codes", "joined", more("n_known", "known"), more("logs", "more_logs"), more("shares", "more_shares"),
     )
 
 
-def _look_up(common: dict[bytes, tuple[int, int]], rare: int, tokens: list[bytes]) -> tuple[bytes, int, float, float, list[str]]:
-    """Classes of the tokens and the end, known tokens, logs of their counts, and the words to join."""
-    found = [common.get(w, (OPEN, 0)) for w in tokens]
-    others = [w.decode() for w, (code, _) in zip(tokens, found, strict=True) if code == OPEN]
-    found.append(common.get(END.encode(), (0, 0)))
-    codes, counts = np.array(found, np.int64).T
-    logs = np.log10(counts + 0.5)
-    shares = np.where(codes == rare, logs, np.log10(np.maximum(counts, 1)))
-    here = codes != OPEN
-    return codes.astype(np.uint8).tobytes(), int((counts > 0).sum()), float(logs[here].sum()), float(shares[here].sum()), others
-
-
 def _classes_of(codes: bytes, joined: np.ndarray | None) -> np.ndarray:
     own = np.frombuffer(codes, np.uint8).astype(np.int64)
     if joined is not None:
@@ -317,30 +339,51 @@ def count_classes(texts: DataFrame, classes: int) -> np.ndarray:
     return table.reshape(classes, classes)
 
 
-def score(docs: DataFrame, model: ClassModel, lexicon: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _scores(texts: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of :func:`coded` texts under the model; see :func:`score`."""
+    transitions, emissions = model.transitions, model.emissions
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = [], []
+            for codes, joined in zip(batch["codes"].to_pylist(), batch["joined"], strict=True):
+                own = _classes_of(codes, joined.values.to_numpy() if joined.is_valid else None)
+                found.append(float(transitions[_contexts(own, len(emissions) - 1), own].sum() - emissions[own].sum()))
+                sizes.append(len(codes))
+            score = batch["shares"].to_numpy() + np.array(found, float)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(sizes, pa.int64()), batch["n_known"], batch["logs"], pa.array(score)], ["id", "n_tokens", "n_known", "logs", "score"]
+            )
+
+    words = model.words
+    per_token = float(np.log10(words.train_tokens + 0.5 * (words.distinct + 1)))
+    texts = texts.select("id", "codes", "joined", "n_known", "logs", "shares")
+    found = texts.mapInArrow(scored, f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, logs double, score double")
+    return found.select(
+        "id", "n_tokens", "n_known", F.lit(words.train_tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * per_token).alias("base_score"), "score",
+    )
+
+
+def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text with its end under the
     class model and ``base_score`` that under smoothed word frequencies. A null
     or empty text is only an end. Rows that repeat an id are scored each by
-    itself. If nothing was learned, every word is unknown. Other columns are not read.
+    itself. If nothing was learned, every word is unknown. An empty table gives
+    no rows. Other columns are not read.
     """
-    transitions, emissions = model.transitions, model.emissions
+    texts = coded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), model.words)
+    return _scores(texts, model).withColumnRenamed("id", id_col)
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            moves = []
-            for codes, joined in zip(batch["codes"], batch["joined"], strict=True):
-                own = _classes_of(codes, joined)
-                moves.append(float(transitions[_contexts(own, len(emissions) - 1), own].sum() - emissions[own].sum()))
-            out = batch[["row", "n_known", "logs"]]
-            yield out.assign(n_tokens=batch["codes"].map(len), score=batch["shares"] + np.array(moves, float))
-
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    texts = coded(rows.select("row", "text"), model.common, lexicon, len(emissions))
-    found = texts.mapInPandas(scored, "row long, n_known long, logs double, n_tokens long, score double")
-    per_token = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
-    return found.join(rows.select("row", "id"), "row").select(
-        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * per_token).alias("base_score"), "score",
-    )
+
+def learn_and_score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`score` of all ``docs`` under a model of those where ``training`` is true.
+
+    Gives what :func:`learn` and :func:`score` give, but looks up every text only once.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), training.alias("training"))
+    words = learn_words(rows.where("training").select("text"))
+    texts = written(coded(rows, words), "coded-texts")
+    return _scores(texts, learn_order(texts.where("training"), words)).withColumnRenamed("id", id_col)

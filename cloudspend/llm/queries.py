@@ -77,9 +77,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a class-based model; one in five is held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    model, counts = class_lm.learn(docs.where(fold(F.col("doc_id")) != 1))
-    scored = class_lm.score(docs, model, counts)
     held_out = (fold(F.col("doc_id")) == 1).alias("held_out")
+    scored = class_lm.learn_and_score(docs, ~held_out)
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

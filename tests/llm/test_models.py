@@ -70,10 +70,11 @@ def test_class_model_is_a_distribution_and_beats_word_frequencies(spark):
     draw = random.Random(4)
     text = lambda: " ".join(w for _ in range(30) for w in (draw.choice("abcd"), draw.choice("wxyz")))
     train = spark.createDataFrame([(i, text()) for i in range(60)], "doc_id long, text string")
-    model, counts = class_lm.learn(train)
+    model = class_lm.learn(train)
+    counts = model.words.lexicon
     assert np.allclose((10**model.transitions).sum(1), 1)
     asked = spark.createDataFrame([(1, text()), (1, text()), (2, None), (3, "new new a")], train.schema)
-    rows = class_lm.score(asked, model, counts).orderBy("doc_id").collect()
+    rows = class_lm.score(asked, model).orderBy("doc_id").collect()
     assert [(r["n_tokens"], r["n_known"]) for r in rows] == [(61, 61), (61, 61), (1, 1), (4, 2)]
     assert all(r["score"] > r["base_score"] + 10 for r in rows[:2])
     count = {r["word"]: r["count"] for r in counts.collect()}
@@ -98,11 +99,13 @@ def test_words_beyond_the_exchange_are_classed_and_scored_alike_when_joined(spar
     scores = []
     for common in (100_000, 8):
         monkeypatch.setattr(class_lm, "COMMON_WORDS", common)
-        model, lexicon = class_lm.learn(rows)
+        model = class_lm.learn(rows)
+        lexicon = model.words.lexicon
         assert all(r["class"] < len(model.emissions) - 1 for r in lexicon.collect() if r["count"] >= class_lm.CLASSED_COUNT)
         assert np.allclose((10**model.transitions).sum(1), 1)
-        scores.append([tuple(r)[1:] for r in class_lm.score(rows, model, lexicon).orderBy("doc_id").collect()])
-    assert np.allclose(*scores)
+        scores.append([tuple(r)[1:] for r in class_lm.score(rows, model).orderBy("doc_id").collect()])
+        scores.append([tuple(r)[1:] for r in class_lm.learn_and_score(rows, F.lit(True)).orderBy("doc_id").collect()])
+    assert all(np.allclose(scores[0], other) for other in scores[1:])
 
 
 def test_mix_keeps_every_row_and_stays_within_a_block(spark):
