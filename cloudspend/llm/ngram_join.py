@@ -36,6 +36,9 @@ BLOCK = 2_000
 #: 64-bit words of a bitmap, at most.
 BITMAP_WORDS = 64
 
+#: Bits of the filter that holds back texts without a similar one; 8 MB, however many texts there are.
+FILTER_BITS = 2**26
+
 #: Words whose hashes a process remembers.
 REMEMBERED = 200_000
 
@@ -131,9 +134,22 @@ def _tile_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` whose id is among ``ids``, and a few others, told apart before any text is moved.
+
+    Every id sets one bit. With far more ids than bits the filter lets more of
+    the other texts through, but never holds back one that is needed.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    parts = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(parts), part == F.col("part")).where(F.getbit(byte, bit % 8) == 1).select(texts.columns)
+
+
 def _compared(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links found in each ``tile`` and ``block`` of ``members`` (tile, block, id, group)."""
-    return members.join(texts, "id").groupBy("tile", "block").applyInPandas(_tile_links, "a long, b long")
+    return members.join(_likely(texts, members), "id").groupBy("tile", "block").applyInPandas(_tile_links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

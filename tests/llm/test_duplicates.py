@@ -88,3 +88,13 @@ def test_empty_tables_give_no_rows(spark, docs):
     empty = docs.limit(0)
     for job in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, ngram_join.near_duplicates, repeated_spans.remove_repeats):
         assert job(empty).count() == 0
+
+
+@pytest.mark.parametrize("bits", [ngram_join.FILTER_BITS, 64])
+def test_filter_lets_all_needed_texts_through(spark, monkeypatch, bits):
+    monkeypatch.setattr(ngram_join, "FILTER_BITS", bits)
+    texts = spark.range(-5000, 5000).selectExpr("id", "'x' as text")
+    needed = spark.range(-5000, 5000, 40)
+    passed = {row["id"] for row in ngram_join._likely(texts, needed).collect()}
+    assert passed >= set(range(-5000, 5000, 40))
+    assert bits == 64 or len(passed) < 260
