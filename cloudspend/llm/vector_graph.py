@@ -9,9 +9,11 @@ shards' finds are scored exactly and merged.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloudspend.llm.frames import blocks_of, written
@@ -19,6 +21,10 @@ from cloudspend.llm.frames import blocks_of, written
 #: Vectors of one shard and queries that search a shard together, on average.
 SHARD, QUERIES = 5_000, 10_000
 
+#: Shares of the vectors, shortest first, that end a range of lengths. Vectors are dealt by these ranges if
+#: their lengths differ by more than a factor; together, the longest would hide the others from a search.
+RANGES, UNEVEN = [1 - 0.7**i for i in range(1, 12)], 1.02
+
 #: Edges from each vector, and vectors that a search keeps in view: for an insertion and for a query.
 DEGREE, BEAM, QUERY_BEAM = 32, 64, 96
 
@@ -164,6 +170,18 @@ def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     return usable.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(vector).alias("vector"))
 
 
+def _length() -> Column:
+    """The vector's length, made slightly different for each id so that equal lengths can be parted."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
+    return F.sqrt(squares) * (1 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)) / 1e6)
+
+
+def length_bounds(vectors: DataFrame) -> list[float]:
+    """The lengths that part the vectors into :data:`RANGES`; none if lengths hardly differ."""
+    found = vectors.select(_length().alias("length")).approxQuantile("length", [0.05, *RANGES, 0.95], 0.001)
+    return found[1:-1] if found and found[-1] > UNEVEN * found[0] else []
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest found of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -175,8 +193,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     # Of equal vectors only the k + 1 smallest ids can be in any answer.
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    shards, parts = blocks_of(vectors.count(), SHARD), blocks_of(queries.count(), QUERIES)
-    dealt = indexed.select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    total, parts = vectors.count(), blocks_of(queries.count(), QUERIES)
+    bounds = length_bounds(vectors)
+    ends = [0.0, *RANGES, 1.0] if bounds else [0.0, 1.0]
+    sizes = [blocks_of(total * (end - start), SHARD) for start, end in pairwise(ends)]
+    shards, own = sum(sizes), sum(((_length() > bound).cast("int") for bound in bounds), F.lit(1))
+    of_range = lambda numbers: F.element_at(F.array(*map(F.lit, numbers)), own)
+    place = of_range([sum(sizes[:i]) for i in range(len(sizes))]) + F.pmod(F.xxhash64("id"), of_range(sizes))
+    dealt = indexed.select("id", "vector", F.size("vector").alias("dim"), place.cast("int").alias("shard"))
     index = written(
         dealt.groupBy("dim", "shard").applyInPandas(_shard_index, "dim int, shard int, ids binary, vectors binary, graph binary"),
         "vector-graphs",

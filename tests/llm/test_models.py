@@ -154,6 +154,19 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert all(r["score"] == pytest.approx(x[r["query_id"]] @ x[r["vec_id"]]) for r in found)
 
 
+@pytest.mark.parametrize("spread", [0.2, 0.4])
+def test_vectors_of_uneven_length_are_found(spark, spread):
+    random_ = np.random.default_rng(2)
+    x = random_.normal(size=(4000, 64))
+    x *= random_.lognormal(0, spread, (4000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = vector_graph.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    found = vector_graph.nearest(vectors, vectors.where(F.col("id") % 20 == 0)).collect()
+    scores = x[::20] @ x.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = {(q * 20, int(v)) for q, row in enumerate(np.argsort(-scores, 1)[:, :20]) for v in row}
+    assert len({(r["query_id"], r["vec_id"]) for r in found} & true) >= 0.9 * len(true)
+
+
 def test_longest_url_rule_decides(spark):
     urls = {
         "http://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
