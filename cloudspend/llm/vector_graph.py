@@ -126,12 +126,13 @@ def _lifted(vectors: np.ndarray) -> np.ndarray:
 
 
 def _shard_index(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sample(frac=1, random_state=0) if len(rows) > 1 else rows
+    rows = rows.sort_values("id").sample(frac=1, random_state=0) if len(rows) > 1 else rows
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     graph = build_graph(_lifted(vectors / np.abs(vectors).max()))
     return pd.DataFrame({
         "dim": [vectors.shape[1]], "shard": [rows["shard"].iloc[0]],
-        "ids": [rows["id"].to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()], "graph": [graph.tobytes()],
+        "ids": [np.concatenate(rows["ids"].to_numpy()).astype(np.int64).tobytes()],
+        "copies": [rows["ids"].map(len).to_numpy(np.int64).tobytes()], "vectors": [vectors.tobytes()], "graph": [graph.tobytes()],
     })
 
 
@@ -139,22 +140,29 @@ def _searched(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFram
     found = []
     if len(index) and len(queries):
         shard = index.iloc[0]
-        ids = np.frombuffer(shard["ids"], np.int64)
-        vectors = np.frombuffer(shard["vectors"], np.float64).reshape(len(ids), -1)
-        graph = np.frombuffer(shard["graph"], np.int32).reshape(len(ids), -1)
+        ids, copies = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["copies"], np.int64)
+        first = np.cumsum(copies) - copies
+        vectors = np.frombuffer(shard["vectors"], np.float64).reshape(len(copies), -1)
+        graph = np.frombuffer(shard["graph"], np.int32).reshape(len(copies), -1)
         lifted = _lifted(vectors / np.abs(vectors).max())
         for start in range(0, len(queries), BATCH):
             part = queries.iloc[start : start + BATCH]
             asked = np.stack(part["vector"].to_numpy()).astype(np.float64)
             level = np.pad(asked / np.abs(asked).max(1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
             near = _search(lifted, graph, level, max(QUERY_BEAM, 2 * k))
-            row, place = np.nonzero((near >= 0) & (ids[near] != part["id"].to_numpy()[:, None]))
+            row, place = np.nonzero(near >= 0)
             hit = near[row, place]
             score = np.einsum("ij,ij->i", asked[row], vectors[hit])
-            order = np.lexsort((ids[hit], -score, row))
-            row, hit, score = row[order], hit[order], score[order]
-            top = np.arange(len(row)) - np.searchsorted(row, row) < k
-            found.append(pd.DataFrame({"query_id": part["id"].to_numpy()[row[top]], "vec_id": ids[hit[top]], "score": score[top]}))
+            # Each vector found stands for all ids that have it.
+            times = copies[hit]
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row, score, vec_id = np.repeat(row, times), np.repeat(score, times), ids[np.repeat(first[hit], times) + within]
+            query_id = part["id"].to_numpy()[row]
+            order = np.lexsort((vec_id, -score, row))
+            order = order[vec_id[order] != query_id[order]]
+            row = row[order]
+            top = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+            found.append(pd.DataFrame({"query_id": query_id[top], "vec_id": vec_id[top], "score": score[top]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
@@ -190,9 +198,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     vectors of the query's length count. An empty table gives no rows.
     """
     vectors, queries = written(vectors, "vectors"), written(queries, "queries")
-    # Of equal vectors only the k + 1 smallest ids can be in any answer.
+    # Equal vectors are indexed once; only the k + 1 smallest of their ids can be in any answer.
     copies = Window.partitionBy("vector").orderBy("id")
-    indexed = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    smallest = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    indexed = smallest.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
     total, parts = vectors.count(), blocks_of(queries.count(), QUERIES)
     bounds = length_bounds(vectors)
     ends = [0.0, *RANGES, 1.0] if bounds else [0.0, 1.0]
@@ -200,9 +209,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     shards, own = sum(sizes), sum(((_length() > bound).cast("int") for bound in bounds), F.lit(1))
     of_range = lambda numbers: F.element_at(F.array(*map(F.lit, numbers)), own)
     place = of_range([sum(sizes[:i]) for i in range(len(sizes))]) + F.pmod(F.xxhash64("id"), of_range(sizes))
-    dealt = indexed.select("id", "vector", F.size("vector").alias("dim"), place.cast("int").alias("shard"))
+    dealt = indexed.select("id", "ids", "vector", F.size("vector").alias("dim"), place.cast("int").alias("shard"))
     index = written(
-        dealt.groupBy("dim", "shard").applyInPandas(_shard_index, "dim int, shard int, ids binary, vectors binary, graph binary"),
+        dealt.groupBy("dim", "shard").applyInPandas(_shard_index, "dim int, shard int, ids binary, copies binary, vectors binary, graph binary"),
         "vector-graphs",
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
