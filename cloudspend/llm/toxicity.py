@@ -1,7 +1,8 @@
 """Toxicity scores learned by weak supervision.
 
 Words, word beginnings and writing patterns that stand out in toxic training
-texts become voters. A generative label model estimates from the votes how often
+texts become voters; given labels serve only to choose them and to tell the share
+of toxic texts. A generative label model estimates from the votes alone how often
 each voter is right and which voters only repeat each other, and gives every
 training text a probability of being toxic. A sparse logistic classifier over
 words and word beginnings is trained on those probabilities and scores all texts.
@@ -27,76 +28,101 @@ from cloudspend.llm.frames import written
 TRAINING_TEXTS = 20_000
 
 #: Terms with a weight in the classifier, and those of them that vote, at most.
-FEATURES, LEXICON_VOTERS = 2_000, 200
+FEATURES, VOTERS = 2_000, 200
 
-#: Log-likelihood ratio from which a term's link with toxic texts is far beyond chance.
-CLEAR = 15.0
+#: Log-likelihood ratio from which a term's link with a class is far beyond chance, and the
+#: share of its labelled texts that must be toxic for it to vote.
+CLEAR, TELLING = 15.0, 0.9
 
-#: Probability that a given label is right, before the votes are seen.
-LABEL_TRUST = 0.95
+#: How often a voter is taken to be right before the votes are compared, and the
+#: correlation within a class from which two voters are taken to repeat each other.
+FIRST_ACCURACY, CORRELATED = 0.75, 0.6
+
+#: Strength of the penalty that keeps the classifier's weights few and small.
+REGULARISATION = 0.002
 
 #: Letters of a word's beginning; in inflected languages it stands for the word's forms.
 STEM = 5
 
-#: Writing patterns that vote beside the lexicon.
-PATTERN_VOTERS = {
-    "exclamations": r"!!",
-    "masked word": r"[^\W\d_][*#@$%]{2,}[^\W\d_]",
-    "shouting": r"[A-Z]{3,}\W+[A-Z]{3,}\W+[A-Z]{3,}",
+#: Writing patterns that count as terms, under names that no word has.
+PATTERNS = {
+    "<exclamations>": re.compile(r"!!"),
+    "<masked word>": re.compile(r"[^\W\d_][*#@$%]{2,}[^\W\d_]"),
+    "<shouting>": re.compile(r"[A-Z]{3,}\W+[A-Z]{3,}\W+[A-Z]{3,}"),
 }
 
 _WORDS = re.compile(r"[^\W\d_]{2,}")
-_PATTERNS = [re.compile(pattern) for pattern in PATTERN_VOTERS.values()]
 
 
 def terms(text: str) -> set[str]:
-    """Words of a text in lower case, and the beginnings of the longer ones, marked with ``~``."""
+    """Words of a text in lower case, the beginnings of the longer ones, marked with ``~``, and its patterns."""
     words = set(_WORDS.findall(text.lower()))
-    return words | {word[:STEM] + "~" for word in words if len(word) >= STEM}
+    patterns = {name for name, pattern in PATTERNS.items() if pattern.search(text)}
+    return words | {word[:STEM] + "~" for word in words if len(word) >= STEM} | patterns
+
+
+def _terms(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted(terms(text or "")) for text in texts], dtype=object)
+
+
+def _log_odds(p: np.ndarray | float) -> np.ndarray:
+    return np.log(p) - np.log1p(-np.asarray(p))
 
 
-def _described(texts: pd.Series) -> pd.DataFrame:
-    whole = [text or "" for text in texts]
-    return pd.DataFrame({
-        "terms": [sorted(terms(text)) for text in whole],
-        "patterns": [[int(bool(p.search(text))) for p in _PATTERNS] for text in whole],
-    })
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 @dataclass
 class LabelModel:
-    """What the votes tell: each voter's rate on toxic and on clean texts, and its weight."""
+    """What the votes tell of each other: how often each voter is right, and its weight."""
 
-    toxic_rate: np.ndarray
-    clean_rate: np.ndarray
+    share: float  # of toxic texts
+    accuracy: np.ndarray
     weight: np.ndarray
+    silent: float  # probability that a text without any vote is toxic
 
-    def probability(self, votes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Probability that each text is toxic, given that before the votes and which voters fired."""
-        fired = np.log(self.toxic_rate / self.clean_rate) * self.weight
-        silent = np.log((1 - self.toxic_rate) / (1 - self.clean_rate)) * self.weight
-        odds = np.log(before / (1 - before)) + votes @ (fired - silent) + silent.sum()
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    @property
+    def gain(self) -> np.ndarray:
+        """What each vote adds to the log-odds."""
+        return self.weight * (_log_odds(self.accuracy) - _log_odds(self.share))
 
+    def probability(self, votes: np.ndarray) -> np.ndarray:
+        """Probability that each text is toxic."""
+        return np.where(votes.any(1), _logistic(_log_odds(self.share) + votes @ self.gain), self.silent)
 
-def fit_label_model(votes: np.ndarray, before: np.ndarray, steps: int = 25) -> LabelModel:
-    """Expectation maximisation over 0/1 votes (texts, voters).
 
-    ``before`` is each text's probability of being toxic without the votes. A
-    voter's weight is one over the sum of its positive correlations with all
-    voters, itself included, within the classes, so ten voters that always fire
-    together count as one.
+def _repeated(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each pair of voters 1 if they fire together within the classes, else 0."""
+    rates = [(votes.T @ q + 0.1) / (q.sum() + 0.2) for q in (toxic, 1 - toxic)]
+    rest = votes - np.outer(toxic, rates[0]) - np.outer(1 - toxic, rates[1])
+    spread = np.sqrt((rest**2).sum(0)) + 1e-9
+    together = rest.T @ rest / np.outer(spread, spread)
+    np.fill_diagonal(together, 1)
+    return (together >= CORRELATED).astype(np.float64)
+
+
+def fit_label_model(votes: np.ndarray, share: float, steps: int = 30) -> LabelModel:
+    """Estimates from 0/1 votes (texts, voters) alone, given only the ``share`` of toxic texts.
+
+    A voter that doesn't fire abstains. Voters that fire together count as one.
+    How often a voter is right is judged by the other votes of the texts where it
+    fires; one that meets none but those that repeat it keeps :data:`FIRST_ACCURACY`.
+    Texts without a vote get what the others leave of the share.
     """
-    toxic = before
+    fired = votes.any(1)
+    toxic = np.where(fired, FIRST_ACCURACY, share / 2)
+    accuracy, silent = np.full(votes.shape[1], FIRST_ACCURACY), share / 2
     for _ in range(steps):
-        rates = [(votes.T @ q + 0.1) / (q.sum() + 0.2) for q in (toxic, 1 - toxic)]
-        rest = votes - np.outer(toxic, rates[0]) - np.outer(1 - toxic, rates[1])
-        spread = np.sqrt((rest**2).sum(0)) + 1e-9
-        together = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
-        np.fill_diagonal(together, 1)
-        model = LabelModel(*rates, 1 / together.sum(0))
-        toxic = model.probability(votes, before)
-    return model
+        same = _repeated(votes, toxic)
+        model = LabelModel(share, accuracy, 1 / same.sum(0), silent)
+        others = _logistic(_log_odds(share) + (votes @ model.gain)[:, None] - votes * model.gain)
+        met = (votes * (votes @ (1 - same))).any(0)
+        judged = ((votes * others).sum(0) + share) / (votes.sum(0) + 1)
+        accuracy = np.where(met, np.clip(judged, 0.01, 0.99), FIRST_ACCURACY)
+        toxic = model.probability(votes)
+        silent = float(np.clip((share * len(votes) - toxic[fired].sum()) / max(1, (~fired).sum()), 0.001, share))
+    return LabelModel(share, accuracy, 1 / same.sum(0), silent)
 
 
 @dataclass
@@ -112,16 +138,12 @@ class Classifier:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
-    """Up to ``limit`` labelled texts, picked by a hash of the id: ``row``, ``terms``, ``patterns``, ``toxic``."""
+    """Up to ``limit`` labelled texts, picked by a hash of the id: ``row``, ``toxic``, ``terms``."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     picked = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # at most ``limit`` short rows
-    describe = F.pandas_udf(_described, "terms array<string>, patterns array<int>")
-    described = texts.select("toxic", describe("text").alias("found"))
-    return written(
-        described.select(F.monotonically_increasing_id().alias("row"), "toxic", "found.terms", "found.patterns"),
-        "toxicity-training",
-    )
+    found = F.pandas_udf(_terms, "array<string>")("text")
+    return written(texts.select(F.monotonically_increasing_id().alias("row"), "toxic", found.alias("terms")), "toxicity-training")
 
 
 def telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int) -> tuple[list[str], list[str]]:
@@ -139,22 +161,19 @@ def telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int) -> tupl
         counts.where("t + c >= 3").withColumn("ratio", 2 * (part("t", share) + part("c", 1 - share)))
         .orderBy(F.desc("ratio"), "term").limit(FEATURES).collect()
     )
-    marks = [r["term"] for r in rows if r["ratio"] >= CLEAR and r["t"] > 1.5 * share * (r["t"] + r["c"])]
-    return [r["term"] for r in rows], marks[:LEXICON_VOTERS]
+    marks = [r["term"] for r in rows if r["ratio"] >= CLEAR and r["t"] >= TELLING * (r["t"] + r["c"])]
+    return [r["term"] for r in rows], marks[:VOTERS]
 
 
-def posterior_labels(sample: DataFrame, lexicon: list[str]) -> DataFrame:
-    """The label model's probability ``p`` for each ``row`` of the training sample."""
+def posterior_labels(sample: DataFrame, lexicon: list[str], share: float) -> DataFrame:
+    """The label model's probability ``p`` for each ``row`` of the training sample, from its votes alone."""
     known = F.array(*map(F.lit, lexicon)) if lexicon else F.array().cast("array<string>")
-    rows = sample.select("row", "toxic", "patterns", F.array_intersect("terms", known).alias("found")).collect()
+    rows = sample.select("row", F.array_intersect("terms", known).alias("found")).collect()
     place = {term: i for i, term in enumerate(lexicon)}
-    votes = np.zeros((len(rows), len(lexicon) + len(_PATTERNS)), np.float64)
+    votes = np.zeros((len(rows), len(lexicon)))
     for i, row in enumerate(rows):
         votes[i, [place[t] for t in row["found"]]] = 1
-        votes[i, len(lexicon) :] = row["patterns"]
-    # Labels too are wrong at times, so clear votes can overrule them.
-    before = np.array([LABEL_TRUST if row["toxic"] else 1 - LABEL_TRUST for row in rows])
-    p = fit_label_model(votes, before).probability(votes, before)
+    p = fit_label_model(votes, share).probability(votes)
     return sample.sparkSession.createDataFrame(
         [(row["row"], float(q)) for row, q in zip(rows, p, strict=True)], "row long, p double"
     )
@@ -171,14 +190,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
         return Classifier(30.0 if 1 in sizes else -30.0, {})
     features, lexicon = telling_terms(sample, sizes[1], sizes[0])
     vectors = CountVectorizerModel.from_vocabulary(features, inputCol="terms", outputCol="features").setBinary(True)
-    judged = vectors.transform(sample.join(F.broadcast(posterior_labels(sample, lexicon)), "row"))
+    share = sizes[1] / (sizes[0] + sizes[1])
+    judged = vectors.transform(sample.join(F.broadcast(posterior_labels(sample, lexicon, share)), "row"))
     halves = [
         judged.select("features", F.lit(label).alias("label"), weight.alias("weight"))
         for label, weight in ((1.0, F.col("p")), (0.0, 1 - F.col("p")))
     ]
     rows = halves[0].union(halves[1]).where("weight > 0.001").coalesce(6).persist()
     try:
-        model = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, maxIter=50).fit(rows)
+        model = LogisticRegression(weightCol="weight", regParam=REGULARISATION, elasticNetParam=1.0, maxIter=50).fit(rows)
     finally:
         rows.unpersist()
     weights = {term: float(w) for term, w in zip(features, model.coefficients.toArray(), strict=True) if w}

@@ -66,6 +66,33 @@ def test_toxic_texts_are_found_in_held_out_rows(spark):
     assert toxicity.drop_toxic(known, alone).count() == 300
 
 
+def test_votes_correct_wrong_labels(spark):
+    draw = random.Random(6)
+    insults = [f"zorg{a}{b}" for a in "abc" for b in "xyz"]  # made up for the test
+    truth = [i % 5 == 0 for i in range(1000)]
+    text = lambda toxic: " ".join(draw.choices(["mild", "calm", "tree", "stone", "river"], k=20) + draw.sample(insults, 4) * toxic)
+    rows = [(i, text(toxic), int(toxic != (i % 11 == 0))) for i, toxic in enumerate(truth)]  # one label in eleven is wrong
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = toxicity.training_sample(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    given = sum(r[2] for r in rows)
+    lexicon = toxicity.telling_terms(sample, given, len(rows) - given)[1]
+    judged = sample.join(toxicity.posterior_labels(sample, lexicon, given / len(rows)), "row").collect()
+    assert all((r["p"] >= 0.5) == any(term.startswith("zorg") for term in r["terms"]) for r in judged)
+    model = toxicity.learn(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    assert all(r["predicted"] == truth[r["doc_id"]] for r in toxicity.score(known, model).collect())
+
+
+def test_voters_that_repeat_each_other_count_as_one():
+    random_ = np.random.default_rng(3)
+    toxic = random_.random(4000) < 0.3
+    votes = np.array([random_.random(4000) < np.where(toxic, 0.5, 0.05) for _ in range(6)], float).T
+    model = toxicity.fit_label_model(np.concatenate([votes, votes[:, :1], votes[:, :1]], 1), 0.3)
+    assert np.allclose(model.weight, [1 / 3, 1, 1, 1, 1, 1, 1 / 3, 1 / 3])
+    assert model.accuracy.min() > 0.6
+    alone = toxicity.fit_label_model(votes[:, :1], 0.3)
+    assert alone.accuracy == [toxicity.FIRST_ACCURACY]
+
+
 def test_class_model_is_a_distribution_and_beats_word_frequencies(spark):
     draw = random.Random(4)
     text = lambda: " ".join(w for _ in range(30) for w in (draw.choice("abcd"), draw.choice("wxyz")))
@@ -167,6 +194,23 @@ def test_vectors_of_uneven_length_are_found(spark, spread):
     assert len({(r["query_id"], r["vec_id"]) for r in found} & true) >= 0.9 * len(true)
 
 
+def test_groups_of_equal_vectors_are_found_whole(spark):
+    random_ = np.random.default_rng(4)
+    x = random_.normal(size=(930, 16))
+    x = np.concatenate([x, np.repeat(x[:30], 19, 0), np.repeat(x[:1], 100, 0)]) / np.linalg.norm(x, axis=1).max()
+    vectors = vector_graph.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    found = vector_graph.nearest(vectors, vectors.where(F.col("id") % 20 == 0)).collect()
+    hits: dict[int, list] = {}
+    for r in sorted(found, key=lambda r: (r["query_id"], r["rank"])):
+        hits.setdefault(r["query_id"], []).append(r["vec_id"])
+    common = 0
+    for q, ids in hits.items():
+        scores = np.round(x @ x[q], 12)
+        common += len(set(ids) & set([i for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:20]))
+    assert len(hits) == len(x[::20]) and all(len(set(ids)) == 20 for ids in hits.values())
+    assert common >= 0.98 * 20 * len(hits)
+
+
 def test_longest_url_rule_decides(spark):
     urls = {
         "http://A.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
