@@ -12,15 +12,17 @@ from cloudspend.schema import LINE_COLUMNS
 
 
 def split_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted and quarantined lines, marked and written as two tables under ``path`` in one pass.
+    """Accepted and quarantined lines, written as two tables under ``path``.
 
-    Quarantined lines keep their ``failed_columns``; no value is repaired.
+    Quarantined lines keep their ``failed_columns``; no value is repaired. Each
+    table is written as the lines are read: one write into both would first sort
+    every task's lines by table, in memory.
     """
     marked = quality.offending_columns(lines.select(*LINE_COLUMNS))
-    marked = marked.withColumn("quarantined", F.size("failed_columns") > 0)
-    marked.write.partitionBy("quarantined").parquet(path)
-    saved = spark.read.schema(marked.schema).parquet(path)
-    return saved.where("not quarantined").select(*LINE_COLUMNS), saved.where("quarantined").drop("quarantined")
+    offends = F.size("failed_columns") > 0
+    marked.where(~offends).select(*LINE_COLUMNS).write.parquet(f"{path}/accepted")
+    marked.where(offends).write.parquet(f"{path}/quarantined")
+    return spark.read.parquet(f"{path}/accepted"), spark.read.parquet(f"{path}/quarantined")
 
 
 def quarantine_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_project_model_equals_a_full_build_whatever_the_runs(spark, tmp_path, ru
             known |= new
             expected[day] = (len(known), len(new))
         assert log[key] == expected
+
+
+def test_quarantine_writes_without_sorting(spark, tmp_path):
+    accepted, set_aside = cleaning.split_lines(spark, billing(spark), str(tmp_path / "lines"))
+    # A table that is partitioned as it is written has its lines sorted first.
+    assert not list((tmp_path / "lines").rglob("*=*"))
+    assert accepted.columns == LINE_COLUMNS and set_aside.columns == [*LINE_COLUMNS, "failed_columns"]
