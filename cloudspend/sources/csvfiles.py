@@ -19,17 +19,22 @@ _CSV_OPTIONS = {
 }
 
 
-def write_billing_csv(lines: DataFrame, path: str) -> None:
+# Lines of a CSV file, at most. A file whose fields may span lines is read by one task.
+LINES_PER_FILE = 250_000
+
+
+def write_billing_csv(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write the 16 billing columns as a headered CSV dataset at ``path``, replacing it.
 
     Each part file carries the header line; NULL is an empty field and the tag
-    flag is written as True or False.
+    flag is written as True or False. More lines than ``lines_per_file`` go to
+    further files.
     """
     cols = [
         F.when(F.col(c), "True").when(~F.col(c), "False").alias(c) if c == "is_tagged" else F.col(c)
         for c in BILLING_COLUMNS
     ]
-    lines.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    lines.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=lines_per_file).csv(path)
 
 
 def read_billing_csv_files(spark: SparkSession, path: str) -> DataFrame:

@@ -83,3 +83,10 @@ def test_csv_quotes_and_line_breaks(spark, tmp_path):
     write_billing_csv(df, path)
     back = sorted(tuple(r) for r in read_billing_csv_files(spark, path).collect())
     assert back == sorted(rows)
+
+
+def test_csv_files_stay_small(spark, tmp_path):
+    lines = _lines(spark, "sf0.001").limit(25).coalesce(1)
+    write_billing_csv(lines, str(tmp_path / "csv"), lines_per_file=10)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 3
+    assert read_billing_csv_files(spark, str(tmp_path / "csv")).count() == 25
