@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloudspend.functions.dates import parse_date
-from cloudspend.plans.ingest import validated_load
+from cloudspend.plans.ingest import load_csv_file
 from cloudspend.schema import BILLING_COLUMNS
 from cloudspend.sources.landing import as_number, split_csv_line
+from cloudspend.sources.versions import Versions
 
 
 def only(spark, text, column):
@@ -42,7 +43,7 @@ def test_a_bad_price_leaves_a_readable_table(spark, tmp_path):
     }
     (tmp_path / "bad.csv").write_text(",".join(values) + "\n" + ",".join(values.values()) + "\n")
     (tmp_path / "good.csv").write_text(",".join(values) + "\n" + ",".join({**values, "unit_cost": "2"}.values()) + "\n")
-    table = str(tmp_path / "raw")
-    assert validated_load(spark, str(tmp_path / "good.csv"), table)[0]
-    validated_load(spark, str(tmp_path / "bad.csv"), table)
-    assert spark.read.parquet(table).count() == 1
+    table = Versions(spark, str(tmp_path / "raw"))
+    assert load_csv_file(spark, str(tmp_path / "good.csv"), table)[0]
+    load_csv_file(spark, str(tmp_path / "bad.csv"), table)
+    assert table.read().count() == 1
