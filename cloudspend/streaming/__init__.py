@@ -2,6 +2,6 @@
 
 Deliveries land as files in a folder; a file source reads each new file
 whole, in arrival order. Results are kept in versioned tables written from
-``foreachBatch``, keyed by the micro-batch id, so a restarted query that
-replays a micro-batch rewrites the same version instead of adding it twice.
+``foreachBatch``, so a restarted query that replays a micro-batch never adds
+it twice.
 """
