@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from cloudspend.operators.anomalies import mart_cost_anomalies
+from cloudspend.operators.anomalies import mart_cost_anomalies, score_daily_costs
 from cloudspend.operators.models import stg_cloud_usage
 from cloudspend.plans import incremental
 from cloudspend.plans.incremental import DeliveryLoader, arrived_pending, refresh_scores, run_schedule
-from cloudspend.plans.store import DailySpendStore, daily_deltas
+from cloudspend.plans.store import DailySpendStore, daily_deltas, totals_to_score
 from cloudspend.schema import LINE_COLUMNS
 from tests.conftest import data_dir, rows_of
 
@@ -109,3 +111,35 @@ def test_small_delivery_leaves_other_buckets_alone(spark, tmp_path):
     both = stg_cloud_usage(first.unionByName(one))
     assert _rows(store.scores()) == _rows(mart_cost_anomalies(both))
     assert _rows(store.scores(1)) == _rows(mart_cost_anomalies(stg_cloud_usage(first)))
+
+
+def _series_deltas(spark, versions):
+    """Deltas of one series from (day number, cost) pairs per version."""
+    rows = [(v, date(2026, 1, 1) + timedelta(days=d), "EC2", "web", Decimal(cost), 1) for v, days in versions.items() for d, cost in days]
+    return spark.createDataFrame(rows, "version int, billing_date date, service string, project string, _sum decimal(38,10), _n long")
+
+
+def test_versions_together_change_the_same_alerts_as_one_by_one(spark, tmp_path, monkeypatch):
+    """Late lines far back in a long series, and new days, over more versions than one step holds."""
+    monkeypatch.setattr("cloudspend.plans.store.VERSIONS_PER_STEP", 2)
+    spread = Random(7)
+    versions = {1: [(d, spread.randint(5, 15)) for d in range(0, 80, 2)]}
+    for v in range(2, 6):
+        versions[v] = [(78 + v, spread.randint(5, 60)), *((d, spread.randint(1, 90)) for d in spread.sample(range(78), 2))]
+    single, together = DailySpendStore(spark, str(tmp_path / "single")), DailySpendStore(spark, str(tmp_path / "together"))
+    for v, days in versions.items():
+        single.add(_series_deltas(spark, {v: days}), v)
+    together.add(_series_deltas(spark, {1: versions[1]}), 1)
+    together.add(_series_deltas(spark, {v: days for v, days in versions.items() if v > 1}), 5)
+    assert sorted(together.alert_log().collect(), key=str) == sorted(single.alert_log().collect(), key=str)
+    full = sorted(score_daily_costs(together.daily()).collect(), key=str)
+    assert sorted(together.scores().collect(), key=str) == sorted(single.scores().collect(), key=str) == full
+
+
+def test_a_version_scores_only_days_near_its_changes(spark):
+    deltas = _series_deltas(spark, {1: [(d, 10) for d in range(300)], 2: [(299, 5)], 3: [(100, 5)]})
+    rows = totals_to_score(deltas, 1, 3)
+    assert rows.where("version = 2").count() < 45
+    assert rows.where("version = 3 and affected").count() < 45
+    days = {r["billing_date"] for r in rows.where("version = 3 and affected").collect()}
+    assert days >= {date(2026, 1, 1) + timedelta(days=d) for d in range(100, 114)}
