@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloudspend.operators.models import stg_cloud_usage
@@ -24,6 +24,9 @@ from cloudspend.schema import LINE_COLUMNS
 # Scheduled runs over the delivery span when replaying the manifest.
 DEFAULT_RUNS = 4
 
+# Ranges of batch ids by which a load narrows its scan. More of them fit ids with gaps more closely.
+ID_RANGES = 8
+
 
 def arrived_pending(batches: DataFrame, done: DataFrame | None, now: datetime) -> DataFrame:
     """Batches delivered by ``now`` that are not recorded as done, in delivery order."""
@@ -40,6 +43,27 @@ def run_schedule(batches: DataFrame, runs: int) -> list[datetime]:
     return [lo + (hi - lo) * (i / runs) for i in range(1, runs + 1)]
 
 
+def in_id_ranges(pending: DataFrame) -> Column:
+    """Whether a line's batch id lies in one of a few ranges that hold the ids of all pending batches.
+
+    Tables that grow load by load hold a delivery's lines together, so a Parquet scan
+    with this filter skips the files and row groups of other deliveries. Sources may
+    number their deliveries far apart; therefore ranges end at the widest gaps.
+    """
+    ids = pending.where("batch_id is not null").select(
+        F.col("batch_id").alias("first"),
+        F.lag("batch_id").over(Window.orderBy("batch_id")).alias("before"),
+        F.max("batch_id").over(Window.partitionBy()).alias("last"),
+    )
+    gap = F.col("first").cast("double") - F.col("before").cast("double")
+    starts = sorted(ids.orderBy(gap.desc_nulls_first()).limit(ID_RANGES).collect(), key=lambda row: row["first"])
+    ends = [row["before"] for row in starts[1:]] + [row["last"] for row in starts[:1]]
+    found = F.lit(False)
+    for row, end in zip(starts, ends):
+        found |= F.col("batch_id").between(row["first"], end)
+    return found
+
+
 class DeliveryLoader:
     """Loads billing deliveries into a batch-partitioned table with a durable load log."""
 
@@ -61,7 +85,8 @@ class DeliveryLoader:
 
     def load_data(self, lines: DataFrame, pending: DataFrame) -> None:
         """Write (or rewrite) the rows of the pending batches; other batches are untouched."""
-        rows = lines.join((pending.select("batch_id")), "batch_id", "left_semi")
+        near = lines.where(in_id_ranges(pending))
+        rows = near.join((pending.select("batch_id")), "batch_id", "left_semi")
         write_batches(rows.select(*LINE_COLUMNS), self.table_path)
 
     def record(self, pending: DataFrame, run: str) -> None:

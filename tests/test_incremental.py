@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from cloudspend.operators.anomalies import mart_cost_anomalies, score_daily_costs
 from cloudspend.operators.models import stg_cloud_usage
 from cloudspend.plans import incremental
-from cloudspend.plans.incremental import DeliveryLoader, arrived_pending, refresh_scores, run_schedule
+from cloudspend.plans.incremental import DeliveryLoader, arrived_pending, in_id_ranges, refresh_scores, run_schedule
 from cloudspend.plans.store import DailySpendStore, daily_deltas, totals_to_score
 from cloudspend.schema import LINE_COLUMNS
 from tests.conftest import data_dir, rows_of
+from tests.test_plans import executed_plan
 
 
 def _tables(spark, folder):
@@ -49,6 +50,28 @@ def test_incremental_load_with_stop_and_rerun(spark, folder, tmp_path):
     assert log.select("batch_id").distinct().count() == log.count()
 
 
+def test_a_load_scans_only_near_the_ids_of_its_deliveries(spark, tmp_path):
+    """Two sources number their deliveries far apart; one id is missing and one comes twice."""
+    ids = [*range(100, 160), *range(90_000, 90_060)]
+    spark.createDataFrame([(i,) for i in ids], "batch_id long").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    pending = spark.createDataFrame([(i,) for i in [120, 120, None, 121, 125, 90_010, 90_012]], "batch_id long")
+    near = lines.where(in_id_ranges(pending))
+    assert {r.batch_id for r in near.collect()} == {120, 121, 125, 90_010, 90_012}
+    many = spark.createDataFrame([(i,) for i in ids if i % 3], "batch_id long")
+    found = {r.batch_id for r in lines.where(in_id_ranges(many)).collect()}
+    assert found >= {i for i in ids if i % 3} and found <= set(ids)
+    assert lines.where(in_id_ranges(pending.where("batch_id is null"))).isEmpty()
+
+
+def test_a_load_pushes_its_batch_ids_to_the_scan(spark, tmp_path, monkeypatch):
+    lines, batches = _tables(spark, "odd")
+    plans = []
+    monkeypatch.setattr(incremental, "write_batches", lambda df, path: plans.append(executed_plan(df)))
+    DeliveryLoader(spark, str(tmp_path / "load")).load_data(lines, batches.orderBy("delivered_at").limit(3))
+    assert "GreaterThanOrEqual(batch_id," in plans[0]
+
+
 def test_incremental_billing_load_job(spark):
     lines, _ = _tables(spark, "sf0.01")
     assert _rows(incremental.incremental_billing_load(spark, data_dir("sf0.01"))) == _rows(lines.select(*LINE_COLUMNS))
