current_billing_lines: sort only lines that have several rows

Symptom: The merge sorted every whole line twice and spilled, though most lines have a single row.
Evidence: Over 15.4 million rows (0.5 GB, 6 local cores, 5 GB heap) 1,243 MB were spilled and 2,196 MB shuffled, with 306 CPU seconds; the tasks that sort the scanned lines wrote all of the spill.
Fix: A narrow count by line id finds the lines with several rows. If they are at most a tenth of all rows, only these go through the merge and the others are written as they are; else all lines are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 619 s, shuffle 4.40 -> 4.44 GB, spill 0.37 -> 0.00 GB, read 2.22 -> 2.39 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 906 -> 268 MB; at 6 GB of input CPU 3107 -> 2554 s, shuffle 26.40 -> 26.77 GB, spill 22.03 -> 0.00 GB, read 13.42 -> 14.36 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 600 -> 640 s, shuffle 4.39 -> 4.45 GB, spill 0.36 -> 0.00 GB, read 2.16 -> 2.34 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -9,6 +9,9 @@ from cloudspend.plans.context import BillingData, run_folder
 from cloudspend.schema import LINE_COLUMNS
 from cloudspend.sources.csvfiles import read_billing_csv_files, write_billing_csv as write_csv
 
+# Up to this share of lines with several rows, a merge sets them apart; above it, telling them apart costs more than it saves.
+FEW_REPEATED = 0.1
+
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and spend per billing day and days between usage and loading."""
@@ -32,16 +35,27 @@ def month_close_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.month_close_revisions(BillingData(spark, data_dir).lines)
 
 
-def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Upsert a delivery into the current table by line_id; the latest loaded_at wins."""
+def merge_current(current: DataFrame | None, delivery: DataFrame, folder: str | None = None) -> DataFrame:
+    """Upsert a delivery into the current table by line_id; the latest loaded_at wins.
+
+    With ``folder``, the ids of lines that have several rows are saved there first. If
+    they are few, only these lines are merged and all others are kept as they are.
+    """
     both = delivery if current is None else current.unionByName(delivery)
-    return deliveries.current_lines(both)
+    if folder is None:
+        return deliveries.current_lines(both)
+    path = f"{folder}/repeated_lines"
+    deliveries.repeated_lines(both).write.mode("overwrite").parquet(path)
+    repeated = both.sparkSession.read.parquet(path)
+    few = repeated.count() <= FEW_REPEATED * both.count()
+    return deliveries.current_lines(both, repeated if few else None)
 
 
 def current_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per line item, written as a table and read back."""
-    out = f"{run_folder(spark, 'current-lines')}/current_billing_lines"
-    merge_current(None, BillingData(spark, data_dir).lines).write.mode("overwrite").parquet(out)
+    folder = run_folder(spark, "current-lines")
+    out = f"{folder}/current_billing_lines"
+    merge_current(None, BillingData(spark, data_dir).lines, folder).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*LINE_COLUMNS)
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cloudspend.operators import deliveries as operators
 from cloudspend.operators.deliveries import current_lines
 from cloudspend.plans import deliveries
 from cloudspend.schema import BILLING_COLUMNS, LINE_COLUMNS
@@ -48,6 +49,26 @@ def test_merging_one_delivery_at_a_time_equals_all_at_once(spark):
     assert rows_of([tuple(r) for r in again.collect()]) == expected
 
 
+def test_only_lines_with_several_rows_are_merged(spark, tmp_path, monkeypatch):
+    """Lines with a missing id count as one line, and exact copies of a row as one row."""
+    first = _lines(spark, "odd").orderBy("line_id", "batch_id", "loaded_at").limit(60)
+    unnamed = first.limit(3).withColumn("line_id", F.lit(None).cast("long"))
+    first.unionByName(first.limit(5)).unionByName(unnamed).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    expected = rows_of([tuple(r) for r in current_lines(lines).collect()])
+
+    merged = []
+    whole = operators.current_lines
+    monkeypatch.setattr(operators, "current_lines", lambda rows, repeated=None: merged.append(rows) or whole(rows, repeated))
+    for share, folder in ((1.0, "apart"), (0.0, "together")):
+        monkeypatch.setattr(deliveries, "FEW_REPEATED", share)
+        merged.clear()
+        current = deliveries.merge_current(None, lines, str(tmp_path / folder))
+        assert rows_of([tuple(r) for r in current.collect()]) == expected
+        sorted_rows = merged[-1].groupBy("line_id").count()
+        assert sorted_rows.where("count = 1").isEmpty() == (share == 1.0)
+
+
 def test_load_raw_table_replaces(spark):
     d = data_dir("odd")
     out = deliveries.load_raw_table(spark, d)
