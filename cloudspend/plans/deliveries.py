current_billing_lines: no broadcast of repeated ids, no hot task

Symptom: The ids of lines with several rows were broadcast, which grows with the table, and one line with very many rows could fill a task.
Evidence: The broadcast took 50 MB for 375,000 ids and 168 MB for 1.5 million, where Spark's limit ends it. Without it, a line with a fifth of 6.2 million rows raised the largest task from 335 to 453 MB.
Fix: The ids are joined by a shuffled hash join. Lines are merged all together, as at first, if repeated lines hold over a tenth of the rows or one line has over 1,000.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 619 s, shuffle 4.40 -> 4.44 GB, spill 0.37 -> 0.00 GB, read 2.22 -> 2.39 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 906 -> 268 MB; at 6 GB of input CPU 3107 -> 2554 s, shuffle 26.40 -> 26.77 GB, spill 22.03 -> 0.00 GB, read 13.42 -> 14.36 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 600 -> 640 s, shuffle 4.39 -> 4.45 GB, spill 0.36 -> 0.00 GB, read 2.16 -> 2.34 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 906 -> 268 MB.

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloudspend.operators import deliveries
 from cloudspend.plans.context import BillingData, run_folder
 from cloudspend.schema import LINE_COLUMNS
 from cloudspend.sources.csvfiles import read_billing_csv_files, write_billing_csv as write_csv
 
-# Up to this share of lines with several rows, a merge sets them apart; above it, telling them apart costs more than it saves.
+# A merge sets lines with several rows apart if these are at most this share of all rows; with more, that costs more than it saves.
 FEW_REPEATED = 0.1
+# Nor does it if one line has more rows than this, as they would all come to one task.
+MOST_COPIES = 1000
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +50,9 @@ def merge_current(current: DataFrame | None, delivery: DataFrame, folder: str |
     path = f"{folder}/repeated_lines"
     deliveries.repeated_lines(both).write.mode("overwrite").parquet(path)
     repeated = both.sparkSession.read.parquet(path)
-    few = repeated.count() <= FEW_REPEATED * both.count()
-    return deliveries.current_lines(both, repeated if few else None)
+    rows, most = repeated.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.max("copies"), F.lit(0))).first()
+    apart = rows <= FEW_REPEATED * both.count() and most <= MOST_COPIES
+    return deliveries.current_lines(both, repeated if apart else None)
 
 
 def current_billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,13 +60,14 @@ def test_only_lines_with_several_rows_are_merged(spark, tmp_path, monkeypatch):
     merged = []
     whole = operators.current_lines
     monkeypatch.setattr(operators, "current_lines", lambda rows, repeated=None: merged.append(rows) or whole(rows, repeated))
-    for share, folder in ((1.0, "apart"), (0.0, "together")):
+    for share, copies, folder in ((1.0, 1000, "apart"), (0.0, 1000, "together"), (1.0, 2, "one line with many rows")):
         monkeypatch.setattr(deliveries, "FEW_REPEATED", share)
+        monkeypatch.setattr(deliveries, "MOST_COPIES", copies)
         merged.clear()
         current = deliveries.merge_current(None, lines, str(tmp_path / folder))
         assert rows_of([tuple(r) for r in current.collect()]) == expected
         sorted_rows = merged[-1].groupBy("line_id").count()
-        assert sorted_rows.where("count = 1").isEmpty() == (share == 1.0)
+        assert sorted_rows.where("count = 1").isEmpty() == (folder == "apart")
 
 
 def test_load_raw_table_replaces(spark):
